@@ -120,3 +120,20 @@ def week_start(index, start) -> Column:
 def month_of(ts) -> Column:
     """First day of the calendar month."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def wall_clock_instant(ts) -> Column:
+    """A local time without zone as the instant with the same wall clock in UTC.
+
+    Streaming watermarks and windows need instants; this conversion is exact
+    and independent of the session time zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+
+
+def instant_wall_clock(ts) -> Column:
+    """Inverse of ``wall_clock_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))

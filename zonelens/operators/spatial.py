@@ -12,6 +12,7 @@ both sides are shuffled on the cell key and adaptive execution splits hot cells.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -219,7 +220,7 @@ def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", l
             F.max("box.max_x").alias("max_x"), F.max("box.max_y").alias("max_y"),
         ).alias("box"),
     )
-    boxes = zone_edges.agg(F.collect_list(F.struct("feature_pos", "box")).alias("b")).scalar()
+    boxes = _box_literal(zone_edges)
     x, y = F.col("_x"), F.col("_y")
     distinct_pts = points.select(F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
     bound = F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound(f["box"], x, y)))
@@ -248,6 +249,21 @@ def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", l
     )
 
 
+MAX_LITERAL_ZONES = 50000
+
+
+def _box_literal(zone_edges: DataFrame) -> Column:
+    """The zones' bounding boxes as one array literal (bounded by the number of zones, checked)."""
+    rows = zone_edges.select("feature_pos", "box").limit(MAX_LITERAL_ZONES + 1).collect()
+    if len(rows) > MAX_LITERAL_ZONES:
+        raise ValueError(f"more than {MAX_LITERAL_ZONES} zones; nearest-zone search needs a smaller zone table")
+    boxes = [{"feature_pos": r["feature_pos"], "box": r["box"].asDict()} for r in rows]
+    return F.from_json(F.lit(json.dumps(boxes)), _BOXES)
+
+
+_BOXES = "array<struct<feature_pos:bigint,box:struct<min_x:double,min_y:double,max_x:double,max_y:double>>>"
+
+
 def grid_counts(incidents: DataFrame, lon: str = "acci_y", lat: str = "acci_x", cells_per_degree: int = 64) -> DataFrame:
     """Incidents per regular grid cell of ``1 / cells_per_degree`` degrees."""
     k = cells_per_degree
