@@ -12,7 +12,6 @@ both sides are shuffled on the cell key and adaptive execution splits hot cells.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -223,11 +222,13 @@ def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", l
     boxes = _box_literal(zone_edges)
     x, y = F.col("_x"), F.col("_y")
     distinct_pts = points.select(F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
-    bound = F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound(f["box"], x, y)))
-    cands = distinct_pts.select(
+    bounded = distinct_pts.select(
+        "_x", "_y", F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound(f["box"], x, y))).alias("_ub")
+    )
+    cands = bounded.select(
         "_x", "_y",
         F.explode(F.transform(
-            F.filter(boxes, lambda f: G.box_distance(f["box"], x, y) <= bound), lambda f: f["feature_pos"]
+            F.filter(boxes, lambda f: G.box_distance(f["box"], x, y) <= F.col("_ub")), lambda f: f["feature_pos"]
         )).alias("feature_pos"),
     )
     scored = cands.join(zone_edges.select("feature_pos", "name", "edges"), "feature_pos").select(
@@ -257,8 +258,15 @@ def _box_literal(zone_edges: DataFrame) -> Column:
     rows = zone_edges.select("feature_pos", "box").limit(MAX_LITERAL_ZONES + 1).collect()
     if len(rows) > MAX_LITERAL_ZONES:
         raise ValueError(f"more than {MAX_LITERAL_ZONES} zones; nearest-zone search needs a smaller zone table")
-    boxes = [{"feature_pos": r["feature_pos"], "box": r["box"].asDict()} for r in rows]
-    return F.from_json(F.lit(json.dumps(boxes)), _BOXES)
+    if not rows:
+        return F.lit(None).cast(_BOXES)
+    items = ", ".join(
+        "named_struct('feature_pos', CAST({} AS BIGINT), 'box', named_struct('min_x', CAST({!r} AS DOUBLE), "
+        "'min_y', CAST({!r} AS DOUBLE), 'max_x', CAST({!r} AS DOUBLE), 'max_y', CAST({!r} AS DOUBLE)))".format(
+            r["feature_pos"], *(float(r["box"][k]) for k in ("min_x", "min_y", "max_x", "max_y")))
+        for r in rows
+    )
+    return F.expr(f"array({items})")
 
 
 _BOXES = "array<struct<feature_pos:bigint,box:struct<min_x:double,min_y:double,max_x:double,max_y:double>>>"
