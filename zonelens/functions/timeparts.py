@@ -122,7 +122,31 @@ def month_of(ts) -> Column:
     return F.trunc(F.to_date(_col(ts)), "month")
 
 
-_EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+def ntz_micros(ts) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a local time without zone, from its fields.
+
+    Calendar fields of a ``timestamp_ntz`` never depend on the session time
+    zone, so neither does this value (unlike casts to an instant).
+    """
+    t = _col(ts)
+    days = F.datediff(F.to_date(t), F.lit(dt.date(1970, 1, 1))).cast("long")
+    clock = F.hour(t).cast("long") * 3_600_000_000 + F.minute(t).cast("long") * 60_000_000
+    secs = (F.date_part(F.lit("SECOND"), t) * 1_000_000).cast("long")
+    return days * 86_400_000_000 + clock + secs
+
+
+def micros_between(start, end) -> Column:
+    """``end - start`` in microseconds for two local times without zone."""
+    return ntz_micros(end) - ntz_micros(start)
+
+
+def micros_to_ntz(m) -> Column:
+    """Inverse of ``ntz_micros``."""
+    m = _col(m).cast("long")
+    days = F.floor(m / F.lit(86_400_000_000)).cast("int")
+    rest = m - days.cast("long") * 86_400_000_000
+    midnight = F.date_add(F.lit(dt.date(1970, 1, 1)), days).cast("timestamp_ntz")
+    return midnight + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), rest.cast("double") / F.lit(1e6))
 
 
 def wall_clock_instant(ts) -> Column:
@@ -131,9 +155,9 @@ def wall_clock_instant(ts) -> Column:
     Streaming watermarks and windows need instants; this conversion is exact
     and independent of the session time zone.
     """
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(ts)))
+    return F.timestamp_micros(ntz_micros(ts))
 
 
 def instant_wall_clock(ts) -> Column:
     """Inverse of ``wall_clock_instant``."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(ts)), F.expr(_EPOCH_NTZ))
+    return micros_to_ntz(F.unix_micros(_col(ts)))

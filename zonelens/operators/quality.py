@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions.text import name_key
-from zonelens.functions.timeparts import month_of, parse_time_flexible, parse_time_strict
+from zonelens.functions.timeparts import micros_between, month_of, parse_time_flexible, parse_time_strict
 
 REPORT_COLUMNS = ["acci_id", "acci_time", "acci_name", "acci_x", "acci_y", "category", "received_at", "source_file"]
 CONTENT_COLUMNS = ["acci_time", "acci_name", "acci_x", "acci_y", "category"]
@@ -174,7 +174,7 @@ def delay_rows(reports: DataFrame) -> DataFrame:
     """Parsed rows with ``delay`` = arrival minus incident time, in seconds, and the incident month."""
     t = parse_time_flexible("acci_time")
     rows = reports.select(t.alias("_t"), "received_at").where(F.col("_t").isNotNull())
-    delay = F.timestamp_diff("MICROSECOND", F.col("_t"), F.col("received_at"))
+    delay = micros_between(F.col("_t"), F.col("received_at"))
     return rows.select(month_of("_t").alias("month"), (delay / F.lit(1e6)).alias("delay"))
 
 
@@ -190,7 +190,7 @@ def parse_calendar(calendar: DataFrame) -> DataFrame:
     """Typed event spans: strict parse of both ends, duration in minutes and validity."""
     start, end = parse_time_strict("start_text"), parse_time_strict("end_text")
     rows = calendar.select("event", start.alias("start_time"), end.alias("end_time"), "traffic_impact")
-    minutes = F.timestamp_diff("MINUTE", F.col("start_time"), F.col("end_time"))
+    minutes = F.floor(micros_between(F.col("start_time"), F.col("end_time")) / F.lit(60_000_000)).cast("long")
     return rows.select(
         "event", "start_time", "end_time", minutes.alias("duration_minutes"),
         F.coalesce(F.col("end_time") >= F.col("start_time"), F.lit(False)).alias("valid"), "traffic_impact",
@@ -215,7 +215,7 @@ def event_incidents(reports: DataFrame, calendar: DataFrame) -> DataFrame:
     joined = per_day.join(days, "_d").where((F.col("_t") >= F.col("start_time")) & (F.col("_t") <= F.col("end_time")))
     counts = joined.groupBy("event", "start_time", "end_time").agg(F.sum("_n").alias("incidents"))
     out = events.join(counts, ["event", "start_time", "end_time"], "left")
-    hours = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time")) / F.lit(3600e6)
+    hours = micros_between(F.col("start_time"), F.col("end_time")) / F.lit(3600e6)
     return out.select(
         "event", "start_time", "end_time", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),
         (F.coalesce("incidents", F.lit(0)) / (hours + F.lit(1.0 / 60))).alias("incidents_per_hour"),

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonelens.functions.timeparts import instant_wall_clock, parse_time_flexible, wall_clock_instant
+from zonelens.functions.timeparts import instant_wall_clock, micros_between, parse_time_flexible, wall_clock_instant
 from zonelens.operators.panel import STUDY_END, STUDY_START, in_study, with_week
 from zonelens.operators.profiles import hourly_profile
 from zonelens.operators.spatial import ZoneIndex, assign_zones
@@ -113,7 +113,7 @@ def arrival_lateness_stream(reports: DataFrame, out_root: str, watermark: str =
     been seen.
     """
     t = parse_time_flexible("acci_time")
-    late = F.timestamp_diff("MICROSECOND", t, F.col("received_at")) > F.lit(86400 * 1_000_000)
+    late = micros_between(t, F.col("received_at")) > F.lit(86400 * 1_000_000)
     rows = reports.withColumn("_arrived", wall_clock_instant("received_at")).withWatermark("_arrived", watermark).select(
         F.window("_arrived", "1 hour").alias("w"), "received_at", late.alias("_late"), t.isNull().alias("_bad")
     )
