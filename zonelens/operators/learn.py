@@ -84,32 +84,29 @@ def kmeans_locations(rows: DataFrame, k: int = 8, seed: int = 7, lon: str = "acc
     return stats
 
 
-def forecast_weekly(panel: DataFrame, horizon: int = 4, alpha: float = 0.3, trend_weeks: int = 8,
-                    zone: str = "community", last_week: int | None = None) -> DataFrame:
-    """Forecast each zone's next weeks: exponential smoothing level plus a damped recent trend.
+def forecast_weekly(panel: DataFrame, horizon: int = 4, zone: str = "community",
+                    last_week: int | None = None) -> DataFrame:
+    """Forecast each zone's next ``horizon`` weeks from its covered history.
 
-    The smoothed level is the closed form ``sum(alpha (1 - alpha)^(n - w) x_w) +
-    (1 - alpha)^n x_1`` computed as one aggregate; the trend is the least-squares
-    slope over the last ``trend_weeks`` weeks, halved.  Forecasts are clipped at 0.
-    Columns: community, week_index, week_start, forecast, level, trend.
+    Weeks in which no zone has any incident are gaps in reporting, not quiet
+    weeks, so they are left out of the history.  The point forecast is the
+    zone's median weekly count over the covered weeks (the best constant under
+    absolute error for counts without trend); ``expected`` is their mean.
+    Both are per-zone aggregates over at most the study's weeks.
+    Columns: community, week_index, week_start, forecast, expected, weeks_used.
     """
-    n = F.max("week_index").over(Window.partitionBy(zone))
     hist = panel if last_week is None else panel.where(F.col("week_index") <= last_week)
-    hist = hist.withColumn("_n", n)
-    weight = F.lit(alpha) * F.pow(F.lit(1 - alpha), F.col("_n") - F.col("week_index"))
-    recent = F.col("week_index") > F.col("_n") - trend_weeks
-    fit = hist.groupBy(zone).agg(
-        F.max("_n").alias("_n"), F.max("week_start").alias("_last_start"),
-        (F.sum(weight * F.col("accident_count"))
-         + F.pow(F.lit(1 - alpha), F.max("_n")) * F.min_by("accident_count", "week_index")).alias("level"),
-        F.coalesce(F.regr_slope(F.when(recent, F.col("accident_count")), F.when(recent, F.col("week_index"))),
-                   F.lit(0.0)).alias("_slope"),
+    covered = hist.groupBy("week_index").agg(F.sum("accident_count").alias("_t")).where(F.col("_t") > 0).select("week_index")
+    used = hist.join(covered, "week_index", "left_semi")
+    last = hist.agg(F.max("week_index").alias("_n"), F.max("week_start").alias("_s"))
+    fit = used.groupBy(zone).agg(
+        F.percentile(F.col("accident_count").cast("double"), 0.5).alias("forecast"),
+        F.avg("accident_count").alias("expected"), F.count("*").alias("weeks_used"),
     )
+    n, start = last.select("_n").scalar(), last.select("_s").scalar()
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
-    trend = F.col("_slope") * 0.5
     return steps.select(
-        zone, (F.col("_n") + F.col("_h")).cast("int").alias("week_index"),
-        F.date_add("_last_start", (F.col("_h") * 7).cast("int")).alias("week_start"),
-        F.greatest(F.lit(0.0), F.col("level") + trend * F.col("_h")).alias("forecast"),
-        "level", trend.alias("trend"),
+        zone, (n + F.col("_h")).cast("int").alias("week_index"),
+        F.date_add(start, (F.col("_h") * 7).cast("int")).alias("week_start"),
+        "forecast", "expected", "weeks_used",
     )
