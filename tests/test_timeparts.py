@@ -89,3 +89,12 @@ def test_differences_ignore_session_zone(spark):
         assert df.select(T.micros_to_ntz(T.ntz_micros("b"))).first()[0] == D(2024, 3, 10, 2, 30, 15)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_parse_keeps_wall_clock_inside_a_daylight_saving_gap(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = parse(spark, ["10/03/2024 2:30", " 2024-03-10 02:30:15 "], T.parse_time_flexible)
+        assert got == [D(2024, 3, 10, 2, 30), D(2024, 3, 10, 2, 30, 15)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -87,6 +87,17 @@ def strictly_inside(edges, x, y) -> Column:
     )
 
 
+def strictly_inside_one_pass(edges, x, y) -> Column:
+    """``strictly_inside`` in one pass over the edges: -1 marks a point on an edge."""
+    x, y = _col(x), _col(y)
+    state = F.aggregate(
+        _col(edges), F.lit(0),
+        lambda acc, e: F.when(acc < 0, acc).when(on_edge(e, x, y), F.lit(-1)).when(
+            crosses_ray(e, x, y), acc + 1).otherwise(acc),
+    )
+    return (state > 0) & (state % 2 == 1)
+
+
 def touches_box(e, x0, y0, x1, y1) -> Column:
     """The edge's bounding box meets the closed rectangle."""
     return (

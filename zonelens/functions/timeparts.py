@@ -28,43 +28,42 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _build(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
-    ints = [x.cast("int") for x in (year, month, day, hour, minute, second)]
-    ok = (ints[3] <= 23) & (ints[4] <= 59) & (ints[5] <= 59)
-    return F.when(ok, F.try_make_timestamp_ntz(*ints))
+_CLOCK = r"\d{1,2}:\d{1,2}(:\d{1,2})?"
+_DATE_DAY_FIRST = r"\d{1,2}/\d{1,2}/\d{4}"
+_DATE_ISO = r"\d{4}-\d{1,2}-\d{1,2}"
+_ANY_FORM = rf"^({_DATE_DAY_FIRST}|{_DATE_ISO}) {_CLOCK}$"
 
 
-def _day_first(text: Column, pattern: str) -> Column:
-    p = F.split(text, "[/ :]")
-    second = p[5] if pattern == DAY_FIRST_SECONDS else F.lit(0)
-    return F.when(text.rlike(pattern), _build(p[2], p[1], p[0], p[3], p[4], second))
-
-
-def _iso(text: Column) -> Column:
-    p = F.split(text, "[- :]")
-    second = F.coalesce(F.try_element_at(p, F.lit(6)), F.lit("0"))
-    return F.when(text.rlike(ISO), _build(p[0], p[1], p[2], p[3], p[4], second))
+def _assemble(text: Column, shape: Column) -> Column:
+    """Date part parsed as a date (no zone involved) plus the clock as an interval."""
+    date_text = F.substring_index(text, " ", 1)
+    clock = F.split(F.substring_index(text, " ", -1), ":")
+    hour, minute = clock[0].cast("int"), clock[1].cast("int")
+    second = F.coalesce(F.try_element_at(clock, F.lit(3)).cast("int"), F.lit(0))
+    date = F.when(date_text.contains("/"), F.try_to_date(date_text, "d/M/yyyy")).otherwise(
+        F.try_to_date(date_text, "yyyy-M-d"))
+    ok = shape & (hour <= 23) & (minute <= 59) & (second <= 59)
+    return F.when(ok, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
 
 
 def parse_time_strict(c) -> Column:
     """Day-first ``d/M/yyyy H:m`` over the whole text; anything else is null."""
-    return _day_first(_col(c), DAY_FIRST)
+    t = _col(c)
+    return _assemble(t, t.rlike(DAY_FIRST))
 
 
 def parse_time_flexible(c) -> Column:
-    """Trim white space, then try day-first, day-first with seconds, then ISO, per row."""
+    """Trim white space, then accept day-first (optionally with seconds) or ISO, per row."""
     t = strip_space(_col(c))
-    return F.coalesce(_day_first(t, DAY_FIRST), _day_first(t, DAY_FIRST_SECONDS), _iso(t))
+    return _assemble(t, t.rlike(_ANY_FORM))
 
 
 def time_form(c) -> Column:
-    """The name of the first accepted form that parses the trimmed text, or null."""
+    """The name of the accepted form that parses the trimmed text, or null."""
     t = strip_space(_col(c))
-    return (
-        F.when(_day_first(t, DAY_FIRST).isNotNull(), F.lit(FORMS[0]))
-        .when(_day_first(t, DAY_FIRST_SECONDS).isNotNull(), F.lit(FORMS[1]))
-        .when(_iso(t).isNotNull(), F.lit(FORMS[2]))
-    )
+    seconds = F.size(F.split(t, ":")) == 3
+    return F.when(parse_time_flexible(c).isNotNull(), F.when(t.contains("/"), F.when(
+        seconds, F.lit(FORMS[1])).otherwise(F.lit(FORMS[0]))).otherwise(F.lit(FORMS[2])))
 
 
 def require_strict_times(df, time_col: str = "acci_time") -> None:

@@ -12,6 +12,7 @@ both sides are shuffled on the cell key and adaptive execution splits hot cells.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,8 @@ from pyspark.sql import functions as F
 from zonelens.functions import geometry as G
 
 UNSPECIFIED = "Unspecified"
-DEFAULT_CELL = 1.0 / 64  # degrees; an exact binary fraction
+DEFAULT_CELL = None  # chosen from the zones; see ``choose_cell_size``
+CELLS_PER_ZONE = 8  # grid cells across a zone of median extent
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
@@ -43,13 +45,26 @@ def zone_parts(features: DataFrame) -> DataFrame:
     )
 
 
-def zone_index(features: DataFrame, cell_size: float = DEFAULT_CELL) -> DataFrame:
+def choose_cell_size(parts: DataFrame, cells_per_zone: int = CELLS_PER_ZONE) -> float:
+    """A power-of-two cell size (exact in binary) about ``1 / cells_per_zone`` of the median part extent.
+
+    With several cells across a zone, most cells lie wholly inside it and the
+    points in them need no edge test at all.
+    """
+    ext = parts.select(F.least(F.col("box.max_x") - F.col("box.min_x"), F.col("box.max_y") - F.col("box.min_y")).alias("e"))
+    median = ext.where(F.col("e") > 0).agg(F.percentile("e", 0.5)).first()[0]
+    if not median:
+        return 1.0 / 64
+    return 2.0 ** max(-24, min(0, math.floor(math.log2(median / cells_per_zone))))
+
+
+def zone_index(features: DataFrame, cell_size: float | None = DEFAULT_CELL) -> DataFrame:
     """Grid index of the zones: one row per cell, with its candidate parts.
 
     Columns: _icx, _icy, _cands = array<struct<feature_pos, name, full, edges>>.
     """
-    s = float(cell_size)
     parts = zone_parts(features)
+    s = float(cell_size) if cell_size else choose_cell_size(parts)
     cells = parts.select(
         "*",
         F.explode(F.sequence(F.floor(F.col("box.min_x") / s), F.floor(F.col("box.max_x") / s))).alias("cx"),
@@ -107,8 +122,9 @@ class ZoneIndex:
     broadcast: bool
 
     @classmethod
-    def build(cls, features: DataFrame, cell_size: float = DEFAULT_CELL,
+    def build(cls, features: DataFrame, cell_size: float | None = DEFAULT_CELL,
               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> "ZoneIndex":
+        cell_size = float(cell_size) if cell_size else choose_cell_size(zone_parts(features))
         frame = zone_index(features, cell_size).cache()
         size = measure_index(frame)
         return cls(frame, cell_size, size, size.bytes <= max_broadcast_bytes)
@@ -132,7 +148,7 @@ def with_candidates(points: DataFrame, index: ZoneIndex, lon: str, lat: str) ->
 def hits_expr(lon: str, lat: str) -> Column:
     """Distinct features whose part strictly contains the point, from ``_cands``."""
     x, y = F.col(lon), F.col(lat)
-    inside = F.filter("_cands", lambda z: z["full"] | G.strictly_inside(z["edges"], x, y))
+    inside = F.filter("_cands", lambda z: z["full"] | G.strictly_inside_one_pass(z["edges"], x, y))
     return F.array_distinct(F.transform(inside, lambda z: F.struct(z["feature_pos"], z["name"])))
 
 

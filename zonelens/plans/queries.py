@@ -7,6 +7,7 @@ folder (``spark.checkpoint.dir``), in a sub-folder keyed by the input folder.
 from __future__ import annotations
 
 import math
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from zonelens.functions.timeparts import parse_time_flexible, time_form
 from zonelens.operators import clusters, enrich, insights, learn, panel, profiles, quality, sketches, spatial, views
 from zonelens.operators.spatial import ZoneIndex
 from zonelens.plans import jobs
-from zonelens.session import output_folder
+from zonelens.session import balanced, output_folder
 from zonelens.sources.tables import read_table, read_report_stream
 
 START, END = panel.STUDY_START, panel.STUDY_END
@@ -23,7 +24,7 @@ HOURS = (7, 9)  # hour-of-day selection of the category views, inclusive
 
 
 def _reports(spark, d):
-    return read_table(spark, d, "incident_reports")
+    return balanced(read_table(spark, d, "incident_reports"))
 
 
 def _features(spark, d):
@@ -34,8 +35,19 @@ def _population(spark, d):
     return read_table(spark, d, "zone_population")
 
 
+_INDEXES: dict = {}
+
+
+def _index(spark, d) -> ZoneIndex:
+    """The zone index of a folder, built once per application (the zone table is fixed)."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(d))
+    if key not in _INDEXES:
+        _INDEXES[key] = ZoneIndex.build(_features(spark, d))
+    return _INDEXES[key]
+
+
 def _zoned(spark, d) -> DataFrame:
-    return spatial.assign_zones(_reports(spark, d), ZoneIndex.build(_features(spark, d)))
+    return spatial.assign_zones(_reports(spark, d), _index(spark, d))
 
 
 def _panel(spark, d) -> DataFrame:
@@ -53,20 +65,20 @@ def _points(spark, d) -> DataFrame:
 # Zone assignment and the spatial audits
 
 def assign_incident_zones(spark: SparkSession, d: str) -> DataFrame:
-    return jobs.zone_incidents_job(spark, _reports(spark, d), _features(spark, d), output_folder(spark, d))
+    return jobs.zone_incidents_job(spark, _reports(spark, d), _index(spark, d), output_folder(spark, d))
 
 
 def overlapping_zone_incidents(spark, d):
-    return spatial.overlap_pair_counts(_reports(spark, d), _features(spark, d))
+    return spatial.overlap_pair_counts(_reports(spark, d), _index(spark, d))
 
 
 def boundary_incident_audit(spark, d):
-    return spatial.boundary_counts(_reports(spark, d), _features(spark, d))
+    return spatial.boundary_counts(_reports(spark, d), _index(spark, d))
 
 
 def unspecified_nearest_zone(spark, d):
     feats = _features(spark, d)
-    outside = spatial.unzoned_points(_reports(spark, d), feats).select("acci_id", "acci_x", "acci_y")
+    outside = spatial.unzoned_points(_reports(spark, d), _index(spark, d)).select("acci_id", "acci_x", "acci_y")
     near = spatial.nearest_zones(outside, feats)
     return near.select("acci_id", "acci_x", "acci_y", "nearest_feature_pos", "nearest_community", "distance_deg")
 
@@ -82,7 +94,7 @@ def hot_cell_clusters(spark, d):
 # The weekly panel and what is derived from it
 
 def weekly_zone_panel(spark, d):
-    zoned = jobs.zone_incidents_job(spark, _reports(spark, d), _features(spark, d), output_folder(spark, d))
+    zoned = jobs.zone_incidents_job(spark, _reports(spark, d), _index(spark, d), output_folder(spark, d))
     return jobs.weekly_panel_job(spark, zoned, output_folder(spark, d), START, END)["panel"]
 
 
@@ -103,7 +115,7 @@ def panel_preview(spark, d):
 
 
 def end_to_end_weekly_refresh(spark, d):
-    out = jobs.weekly_refresh(spark, _reports(spark, d), _features(spark, d), output_folder(spark, d, "refresh"),
+    out = jobs.weekly_refresh(spark, _reports(spark, d), _index(spark, d), output_folder(spark, d, "refresh"),
                               START, END)
     return out["totals"]
 
@@ -169,12 +181,12 @@ def zone_incident_totals(spark, d):
 # Daily and hourly profiles
 
 def zone_daily_average(spark, d):
-    zoned = jobs.zone_incidents_job(spark, _reports(spark, d), _features(spark, d), output_folder(spark, d))
+    zoned = jobs.zone_incidents_job(spark, _reports(spark, d), _index(spark, d), output_folder(spark, d))
     return jobs.averages_job(spark, zoned, output_folder(spark, d))["daily"]
 
 
 def zone_hourly_average(spark, d):
-    zoned = jobs.zone_incidents_job(spark, _reports(spark, d), _features(spark, d), output_folder(spark, d))
+    zoned = jobs.zone_incidents_job(spark, _reports(spark, d), _index(spark, d), output_folder(spark, d))
     return jobs.averages_job(spark, zoned, output_folder(spark, d))["hourly"]
 
 
@@ -383,7 +395,7 @@ def streaming_zone_week_counts(spark, d):
     from zonelens.streaming import jobs as stream
     out = output_folder(spark, d, "stream_zone_week")
     reports = read_report_stream(spark, d, "incident_reports.parquet")
-    stream.zone_week_counts_stream(reports, _features(spark, d), out, START, END)
+    stream.zone_week_counts_stream(reports, _index(spark, d), out, START, END)
     return stream.zone_week_counts_result(spark, out, START)
 
 
@@ -406,5 +418,5 @@ def restartable_zone_assignment(spark, d, runs: int = 4):
     out = output_folder(spark, d, "incremental_zones")
     reports = _reports(spark, d)
     files = reports.select("source_file").distinct().count()
-    incremental.zone_all_files(reports, _features(spark, d), out, max(1, math.ceil(files / runs)))
+    incremental.zone_all_files(reports, _index(spark, d), out, max(1, math.ceil(files / runs)))
     return incremental.zoned_so_far(spark, out)

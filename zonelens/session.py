@@ -47,3 +47,14 @@ def output_folder(spark: SparkSession, source: str, *parts: str) -> str:
     """
     key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
     return "/".join([shared_folder(spark), "zonelens", key, *parts])
+
+
+def balanced(df):
+    """Spread a frame over at least as many partitions as the cluster has cores.
+
+    A large table arrives in many more partitions than cores and is returned
+    as it is; a small file read as a few splits is spread evenly first, so the
+    per-row work that follows uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
