@@ -125,22 +125,22 @@ def segment_distance(e, x, y) -> Column:
     return F.sqrt((x - px) * (x - px) + (y - py) * (y - py))
 
 
-def box_distance(b, x, y) -> Column:
-    """Distance from the point to a bounding box (0 inside it)."""
+def box_distance2(b, x, y) -> Column:
+    """Squared distance from the point to a bounding box (0 inside it)."""
     x, y = _col(x), _col(y)
     dx = F.greatest(b["min_x"] - x, F.lit(0.0), x - b["max_x"])
     dy = F.greatest(b["min_y"] - y, F.lit(0.0), y - b["max_y"])
-    return F.sqrt(dx * dx + dy * dy)
+    return dx * dx + dy * dy
 
 
-def _far(x, y, ax, ay, bx, by) -> Column:
+def _far2(x, y, ax, ay, bx, by) -> Column:
     d1 = (x - ax) * (x - ax) + (y - ay) * (y - ay)
     d2 = (x - bx) * (x - bx) + (y - by) * (y - by)
-    return F.sqrt(F.greatest(d1, d2))
+    return F.greatest(d1, d2)
 
 
-def box_boundary_bound(b, x, y) -> Column:
-    """Upper bound of the distance from the point to a shape whose tight bounding box is ``b``.
+def box_boundary_bound2(b, x, y) -> Column:
+    """Squared upper bound of the distance from the point to a shape whose tight bounding box is ``b``.
 
     The shape touches every side of its box, so it is no farther than the far end
     of the nearest side.
@@ -148,8 +148,8 @@ def box_boundary_bound(b, x, y) -> Column:
     x, y = _col(x), _col(y)
     x0, y0, x1, y1 = b["min_x"], b["min_y"], b["max_x"], b["max_y"]
     return F.least(
-        _far(x, y, x0, y0, x1, y0), _far(x, y, x0, y1, x1, y1),
-        _far(x, y, x0, y0, x0, y1), _far(x, y, x1, y0, x1, y1),
+        _far2(x, y, x0, y0, x1, y0), _far2(x, y, x0, y1, x1, y1),
+        _far2(x, y, x0, y0, x0, y1), _far2(x, y, x1, y0, x1, y1),
     )
 
 

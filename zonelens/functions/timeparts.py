@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonelens.functions.lambdas import let
 from zonelens.functions.text import strip_space
 
 # Accepted shapes of incident-time text (one- or two-digit parts, four-digit year).
@@ -34,36 +35,41 @@ _DATE_ISO = r"\d{4}-\d{1,2}-\d{1,2}"
 _ANY_FORM = rf"^({_DATE_DAY_FIRST}|{_DATE_ISO}) {_CLOCK}$"
 
 
-def _assemble(text: Column, shape: Column) -> Column:
+_let = let
+
+
+def _assemble(text: Column, shape_pattern: str) -> Column:
     """Date part parsed as a date (no zone involved) plus the clock as an interval."""
-    date_text = F.substring_index(text, " ", 1)
-    clock = F.split(F.substring_index(text, " ", -1), ":")
-    hour, minute = clock[0].cast("int"), clock[1].cast("int")
-    second = F.coalesce(F.try_element_at(clock, F.lit(3)).cast("int"), F.lit(0))
-    date = F.when(date_text.contains("/"), F.try_to_date(date_text, "d/M/yyyy")).otherwise(
-        F.try_to_date(date_text, "yyyy-M-d"))
-    ok = shape & (hour <= 23) & (minute <= 59) & (second <= 59)
-    return F.when(ok, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
+    def build(t):
+        def with_clock(clock):
+            hour, minute = clock[0].cast("int"), clock[1].cast("int")
+            second = F.coalesce(F.try_element_at(clock, F.lit(3)).cast("int"), F.lit(0))
+            date_text = F.substring_index(t, " ", 1)
+            date = F.when(date_text.contains("/"), F.try_to_date(date_text, "d/M/yyyy")).otherwise(
+                F.try_to_date(date_text, "yyyy-M-d"))
+            ok = (hour <= 23) & (minute <= 59) & (second <= 59)
+            return F.when(ok, date.cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), hour, minute, second))
+        return F.when(t.rlike(shape_pattern), _let(F.split(F.substring_index(t, " ", -1), ":"), with_clock))
+    return _let(text, build)
 
 
 def parse_time_strict(c) -> Column:
     """Day-first ``d/M/yyyy H:m`` over the whole text; anything else is null."""
-    t = _col(c)
-    return _assemble(t, t.rlike(DAY_FIRST))
+    return _assemble(_col(c), DAY_FIRST)
 
 
 def parse_time_flexible(c) -> Column:
     """Trim white space, then accept day-first (optionally with seconds) or ISO, per row."""
-    t = strip_space(_col(c))
-    return _assemble(t, t.rlike(_ANY_FORM))
+    return _assemble(strip_space(_col(c)), _ANY_FORM)
 
 
 def time_form(c) -> Column:
     """The name of the accepted form that parses the trimmed text, or null."""
-    t = strip_space(_col(c))
-    seconds = F.size(F.split(t, ":")) == 3
-    return F.when(parse_time_flexible(c).isNotNull(), F.when(t.contains("/"), F.when(
-        seconds, F.lit(FORMS[1])).otherwise(F.lit(FORMS[0]))).otherwise(F.lit(FORMS[2])))
+    def label(t):
+        seconds = F.size(F.split(t, ":")) == 3
+        return F.when(_assemble(t, _ANY_FORM).isNotNull(), F.when(t.contains("/"), F.when(
+            seconds, F.lit(FORMS[1])).otherwise(F.lit(FORMS[0]))).otherwise(F.lit(FORMS[2])))
+    return _let(strip_space(_col(c)), label)
 
 
 def require_strict_times(df, time_col: str = "acci_time") -> None:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.functions.text import tokens
+from zonelens.functions.timeparts import week_start
 
 
 def naive_bayes_train(rows: DataFrame, text_col: str = "acci_name", label_col: str = "category") -> dict:
@@ -85,7 +86,7 @@ def kmeans_locations(rows: DataFrame, k: int = 8, seed: int = 7, lon: str = "acc
 
 
 def forecast_weekly(panel: DataFrame, horizon: int = 4, zone: str = "community",
-                    last_week: int | None = None) -> DataFrame:
+                    last_week: int | None = None, study_start=None) -> DataFrame:
     """Forecast each zone's next ``horizon`` weeks from its covered history.
 
     Weeks in which no zone has any incident are gaps in reporting, not quiet
@@ -95,18 +96,24 @@ def forecast_weekly(panel: DataFrame, horizon: int = 4, zone: str = "community",
     Both are per-zone aggregates over at most the study's weeks.
     Columns: community, week_index, week_start, forecast, expected, weeks_used.
     """
-    hist = panel if last_week is None else panel.where(F.col("week_index") <= last_week)
+    if last_week is None:
+        last_week = panel.agg(F.max("week_index")).first()[0]
+    hist = panel.where(F.col("week_index") <= last_week)
     covered = hist.groupBy("week_index").agg(F.sum("accident_count").alias("_t")).where(F.col("_t") > 0).select("week_index")
     used = hist.join(covered, "week_index", "left_semi")
-    last = hist.agg(F.max("week_index").alias("_n"), F.max("week_start").alias("_s"))
     fit = used.groupBy(zone).agg(
         F.percentile(F.col("accident_count").cast("double"), 0.5).alias("forecast"),
         F.avg("accident_count").alias("expected"), F.count("*").alias("weeks_used"),
     )
-    n, start = last.select("_n").scalar(), last.select("_s").scalar()
     steps = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_h"))
+    week = (F.lit(last_week) + F.col("_h")).cast("int")
+    if study_start is not None:
+        start = week_start(week, study_start)
+    else:
+        known = panel.select("week_index", "week_start").distinct()
+        first = known.agg(F.min_by("week_start", "week_index"), F.min("week_index")).first()
+        start = F.date_add(F.lit(first[0]), ((week - F.lit(first[1])) * 7).cast("int"))
     return steps.select(
-        zone, (n + F.col("_h")).cast("int").alias("week_index"),
-        F.date_add(start, (F.col("_h") * 7).cast("int")).alias("week_start"),
+        zone, week.alias("week_index"), start.alias("week_start"),
         "forecast", "expected", "weeks_used",
     )

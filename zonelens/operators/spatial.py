@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions import geometry as G
+from zonelens.functions.lambdas import let
 
 UNSPECIFIED = "Unspecified"
 DEFAULT_CELL = None  # chosen from the zones; see ``choose_cell_size``
@@ -238,15 +239,10 @@ def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", l
     boxes = _box_literal(zone_edges)
     x, y = F.col("_x"), F.col("_y")
     distinct_pts = points.select(F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
-    bounded = distinct_pts.select(
-        "_x", "_y", F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound(f["box"], x, y))).alias("_ub")
-    )
-    cands = bounded.select(
-        "_x", "_y",
-        F.explode(F.transform(
-            F.filter(boxes, lambda f: G.box_distance(f["box"], x, y) <= F.col("_ub")), lambda f: f["feature_pos"]
-        )).alias("feature_pos"),
-    )
+    bound = F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound2(f["box"], x, y)))
+    near = let(bound, lambda ub: F.transform(
+        F.filter(boxes, lambda f: G.box_distance2(f["box"], x, y) <= ub), lambda f: f["feature_pos"]))
+    cands = distinct_pts.select("_x", "_y", F.explode(near).alias("feature_pos"))
     scored = cands.join(zone_edges.select("feature_pos", "name", "edges"), "feature_pos").select(
         "_x", "_y",
         F.struct(

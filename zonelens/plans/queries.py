@@ -157,7 +157,8 @@ def coverage_gaps(spark, d):
 
 
 def weekly_count_forecast(spark, d):
-    return learn.forecast_weekly(_panel(spark, d), horizon=4)
+    from zonelens.functions.timeparts import week_count
+    return learn.forecast_weekly(_panel(spark, d), horizon=4, last_week=week_count(START, END), study_start=START)
 
 
 def approx_distinct_ids_per_zone_week(spark, d):
