@@ -242,7 +242,11 @@ def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", l
     bound = F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound2(f["box"], x, y)))
     near = let(bound, lambda ub: F.transform(
         F.filter(boxes, lambda f: G.box_distance2(f["box"], x, y) <= ub), lambda f: f["feature_pos"]))
-    cands = distinct_pts.select("_x", "_y", F.explode(near).alias("feature_pos"))
+    from zonelens.session import shared_folder
+    shared_folder(points.sparkSession)
+    # The candidate pairs are computed once and stored: the bound and the filter
+    # are higher-order functions that would otherwise run again for every use.
+    cands = distinct_pts.select("_x", "_y", F.explode(near).alias("feature_pos")).checkpoint()
     scored = cands.join(zone_edges.select("feature_pos", "name", "edges"), "feature_pos").select(
         "_x", "_y",
         F.struct(
