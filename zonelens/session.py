@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "zonelens") -> SparkSession:
@@ -27,18 +29,31 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a fresh folder is made
-    and registered as the checkpoint folder.
+    Only when neither is set and Spark runs in this one process, a fresh folder is
+    made and registered as the checkpoint folder; a cluster has to name its own.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
     if not base:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="zonelens-")
         spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back.
+
+    Later steps read the files instead of computing ``df`` again, also after executors are lost.
+    Each call writes a folder of its own, which may go once the results are written.
+    """
+    path = f"{shared_folder(df.sparkSession)}/zonelens/steps/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def output_folder(spark: SparkSession, source: str, *parts: str) -> str:
     """A folder for the tables written from the input folder ``source``.
 
