@@ -39,15 +39,19 @@ def test_duplicate_audit_on_made_up_rows(spark):
 def test_upsert_in_any_batches_equals_one_pass(spark, small, scratch):
     reports = read_table(spark, small, "incident_reports")
     one_pass = rows_of(Q.latest_reports(reports))
-    files = [r[0] for r in reports.select("source_file").distinct().collect()]
-    random.Random(3).shuffle(files)
-    batches = [files[i::3] for i in range(3)]
-    table = f"{scratch}/current"
-    for b in batches:
-        out = Q.upsert_current_reports(reports.where(F.col("source_file").isin(b)), table)
-    assert diff(rows_of(out), one_pass) is None
-    again = Q.upsert_current_reports(reports.where(F.col("source_file").isin(batches[1])), table)
-    assert diff(rows_of(again), one_pass) is None
+    for order in ((0, 1, 2), (2, 1, 0)):
+        table = f"{scratch}/current-{order[0]}"
+        for part in order:  # rows of one file fall into several batches
+            batch = reports.where(F.pmod(F.xxhash64("acci_id", "received_at", "acci_time"), F.lit(3)) == part)
+            out = Q.upsert_current_reports(batch, table, f"batch {part}")
+        assert diff(rows_of(out), one_pass) is None
+        assert diff(rows_of(Q.upsert_current_reports(batch, table, f"batch {part}")), one_pass) is None
+
+
+def test_categorize_with_thousands_of_rules(spark):
+    rules = spark.createDataFrame([(k, k, f"word{k}.", f"L{k}") for k in range(2500)], "rule_id bigint, priority int, keyword string, label string")
+    names = spark.createDataFrame([("a word2400. word7.",), ("word2499.",)], "acci_name string")
+    assert [r["rule_id"] for r in Q.categorize(names, rules).collect()] == [7, 2499]
 
 
 def test_categorize_prefers_priority_then_rule_id(spark):

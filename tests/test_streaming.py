@@ -80,3 +80,14 @@ def test_restartable_assignment_redoes_a_cut_run(spark, small, scratch):
     assert incremental.zone_next_files(reports, feats, out, 80) == 0
     got = rows_of(incremental.zoned_so_far(spark, out))
     assert diff(got, rows_of(S.assign_zones(reports, feats))) is None
+
+
+def test_lateness_counts_files_out_of_order_and_a_table_of_part_files(spark, scratch):
+    from zonelens.sources.tables import INCIDENT_REPORTS
+    table = os.path.join(scratch, "incident_reports.parquet")
+    rows = [("1", "01/03/2024 10:00", None, None, None, None, f"2024-03-01 {h:02d}:30:00", "f") for h in (0, 10, 1, 2)]
+    for row in rows:
+        frame = spark.createDataFrame([row], "acci_id string, acci_time string, acci_name string, acci_x double, acci_y double, category string, received_at string, source_file string")
+        frame.select(*(frame[f.name].cast(f.dataType).alias(f.name) for f in INCIDENT_REPORTS)).coalesce(1).write.mode("append").parquet(table)
+    J.arrival_lateness_stream(read_report_stream(spark, table, max_files_per_trigger=1), f"{scratch}/late")
+    assert sorted((r.window_start.hour, r.records) for r in J.arrival_lateness_result(spark, f"{scratch}/late").collect()) == [(0, 1), (1, 1), (2, 1), (10, 1)]

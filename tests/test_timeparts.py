@@ -18,6 +18,10 @@ def test_strict_parse_accepts_day_first_with_short_parts(spark):
     assert got == [D(2024, 1, 4, 0, 0), D(2024, 3, 5, 7, 5), D(2024, 2, 29, 23, 59), D(2024, 1, 3, 23, 59)]
 
 
+def test_a_final_line_break_is_not_part_of_a_time(spark):
+    assert parse(spark, ["12/03/2024 10:30\n", "12/03/2024 10:30\r\n"], T.parse_time_strict) == [None, None]
+
+
 def test_strict_parse_rejects_everything_else(spark):
     bad = ["31/02/2024 10:00", "29/02/2023 10:00", "01/13/2024 10:00", "1/1/2024 24:00", "1/1/2024 23:60",
            " 1/1/2024 10:00", "1/1/2024 10:00:00", "2024-01-01 10:00:00", "", "unknown", None, "1/1/24 10:00",

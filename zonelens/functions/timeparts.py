@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from zonelens.functions.lambdas import let
 from zonelens.functions.text import strip_space
 
-# Accepted shapes of incident-time text (one- or two-digit parts, four-digit year).
-DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}$"
-DAY_FIRST_SECONDS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}$"
-ISO = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}(:\d{1,2})?$"
+# Accepted shapes of incident-time text (one- or two-digit parts, four-digit year), up to its very end.
+DAY_FIRST = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}\z"
+DAY_FIRST_SECONDS = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{1,2}:\d{1,2}\z"
+ISO = r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}(:\d{1,2})?\z"
 
 # Names of the accepted forms, in the order the flexible parse tries them.
 FORMS = ("day_first", "day_first_seconds", "iso")
@@ -32,7 +32,7 @@ def _col(c) -> Column:
 _CLOCK = r"\d{1,2}:\d{1,2}(:\d{1,2})?"
 _DATE_DAY_FIRST = r"\d{1,2}/\d{1,2}/\d{4}"
 _DATE_ISO = r"\d{4}-\d{1,2}-\d{1,2}"
-_ANY_FORM = rf"^({_DATE_DAY_FIRST}|{_DATE_ISO}) {_CLOCK}$"
+_ANY_FORM = rf"^({_DATE_DAY_FIRST}|{_DATE_ISO}) {_CLOCK}\z"
 
 
 _let = let

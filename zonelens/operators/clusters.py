@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonelens.operators.components import connected_components
 from zonelens.operators.spatial import grid_counts
 
 NEIGHBOURS = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1)]
@@ -16,31 +17,13 @@ def hot_cells(cells: DataFrame, factor: float = 3.0) -> DataFrame:
     return cells.where(F.col("incident_count") >= F.lit(factor) * mean)
 
 
-def connected_cells(hot: DataFrame, checkpoint_every: int = 4, max_rounds: int = 10000) -> DataFrame:
-    """Label each hot cell with the smallest (cell_x, cell_y) of its 8-connected component.
-
-    Min-label propagation: each round every cell takes the smallest label among
-    itself and its neighbours (an equi-join on the shifted cell key plus a
-    group-by), until no label changes.  Lineage is cut with reliable checkpoints.
-    """
-    from zonelens.session import shared_folder
-    shared_folder(hot.sparkSession)
-    labels = hot.select("cell_x", "cell_y", F.struct("cell_x", "cell_y").alias("label"))
+def connected_cells(hot: DataFrame) -> DataFrame:
+    """Label each hot cell with the smallest (cell_x, cell_y) of its 8-connected component."""
     offsets = F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy")) for dx, dy in NEIGHBOURS])
-    rounds = 0
-    while True:
-        rounds += 1
-        spread = labels.select(F.explode(offsets).alias("o"), "cell_x", "cell_y", "label").select(
-            (F.col("cell_x") + F.col("o.dx")).alias("cell_x"), (F.col("cell_y") + F.col("o.dy")).alias("cell_y"), "label"
-        )
-        proposed = spread.join(labels.select("cell_x", "cell_y"), ["cell_x", "cell_y"], "left_semi")
-        new = proposed.groupBy("cell_x", "cell_y").agg(F.min("label").alias("label"))
-        new = new.checkpoint() if rounds % checkpoint_every == 0 else new.cache()
-        old = labels.withColumnRenamed("label", "_old")
-        changed = new.join(old, ["cell_x", "cell_y"]).where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if not changed or rounds >= max_rounds:
-            return labels
+    around = hot.select(F.struct("cell_x", "cell_y").alias("a"), F.explode(offsets).alias("o"), "cell_x", "cell_y").select(
+        "a", (F.col("cell_x") + F.col("o.dx")).alias("cell_x"), (F.col("cell_y") + F.col("o.dy")).alias("cell_y"))
+    links = around.join(hot.select("cell_x", "cell_y"), ["cell_x", "cell_y"]).select("a", F.struct("cell_x", "cell_y").alias("b"))
+    return connected_components(links).select("node.cell_x", "node.cell_y", F.col("component").alias("label"))
 
 
 def hot_cell_clusters(rows: DataFrame, factor: float = 3.0, cells_per_degree: int = 64) -> DataFrame:

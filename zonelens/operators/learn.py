@@ -55,7 +55,7 @@ def naive_bayes_predict(rows: DataFrame, model: dict, text_col: str = "acci_name
                  F.lit(c["label"]).alias("label"))
         for i, c in enumerate(classes)
     ]
-    best = scored.select(text_col, F.greatest(*score_structs)["label"].alias("predicted_category"))
+    best = scored.select(text_col, F.array_max(F.array(*score_structs))["label"].alias("predicted_category"))
     return rows.join(best, text_col, "left")
 
 

@@ -63,9 +63,9 @@ def duplicate_audit(reports: DataFrame) -> DataFrame:
     )
     has_id = F.col("acci_id").isNotNull()
     return per_id.agg(
-        F.sum("_rows").cast("long").alias("total_rows"),
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("total_rows"),
         F.coalesce(F.sum(F.when(~has_id, F.col("_rows"))), F.lit(0)).cast("long").alias("null_ids"),
-        (F.sum("_rows") - F.sum("_distinct")).cast("long").alias("exact_repeats"),
+        F.coalesce(F.sum("_rows") - F.sum("_distinct"), F.lit(0)).cast("long").alias("exact_repeats"),
         F.count_if(has_id & (F.col("_rows") >= 2)).cast("long").alias("repeated_ids"),
         F.count_if(has_id & (F.col("_contents") > 1)).cast("long").alias("conflicting_ids"),
     )
@@ -94,39 +94,25 @@ def merge_versions(keyed: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_reports(batch: DataFrame, table_root: str) -> DataFrame:
-    """Merge a batch of delivered files into the current-reports table at ``table_root``.
+def upsert_current_reports(batch: DataFrame, table_root: str, batch_id: str) -> DataFrame:
+    """Merge a batch of delivered rows into the current-reports table at ``table_root``.
 
-    The unit of delivery is the source file.  Each committed version holds the
-    current rows and the ledger of files merged so far; files already in the
-    ledger are skipped, so re-running a batch changes nothing.  A new version is
-    published only after it is fully written.
+    The caller names each batch, and a batch merged before changes nothing when it comes again.  A
+    batch may hold any rows, also part of a file.  Only the batch's own ids are written: its greatest versions are
+    appended, and readers merge all parts, which gives the one-pass result for any split and order.
     """
-    from zonelens.sources.committed import latest_path, publish_many
+    from zonelens.sources.committed import append, commit_notes
     spark = batch.sparkSession
-    current = latest_path(spark, table_root)
-    files = batch.select("source_file").distinct()
-    keyed = None
-    if current is not None:
-        done = spark.read.parquet(f"{current}/files")
-        files = files.join(done, "source_file", "left_anti")
-        batch = batch.join(files, "source_file", "left_semi")
-        old = spark.read.parquet(f"{current}/reports")
-        keyed = old.select("acci_id", _version_key().alias("_k"), F.col("versions").alias("_v"))
-        files = done.unionByName(files)
-    new = batch.where(F.col("acci_id").isNotNull()).select(
-        "acci_id", _version_key().alias("_k"), F.lit(1).cast("long").alias("_v")
-    )
-    keyed = new if keyed is None else new.unionByName(keyed)
-    merged = merge_versions(keyed)
-    path = publish_many({"reports": merged, "files": files}, table_root)
-    return spark.read.parquet(f"{path}/reports")
+    if batch_id not in commit_notes(spark, table_root):
+        append(latest_reports(batch), table_root, note=batch_id)
+    return current_reports(spark, table_root)
 
 
 def current_reports(spark, table_root: str) -> DataFrame:
-    """The current-reports table as last committed."""
-    from zonelens.sources.committed import latest_path
-    return spark.read.parquet(f"{latest_path(spark, table_root)}/reports")
+    """The current-reports table as last committed; merges the parts that batches have appended."""
+    from zonelens.sources.committed import committed_paths
+    parts = spark.read.parquet(*committed_paths(spark, table_root))
+    return merge_versions(parts.select("acci_id", _version_key().alias("_k"), F.col("versions").alias("_v")))
 
 
 def normalized_names(reports: DataFrame, name_col: str = "acci_name") -> DataFrame:
@@ -136,27 +122,26 @@ def normalized_names(reports: DataFrame, name_col: str = "acci_name") -> DataFra
     )
 
 
-MAX_RULES_AS_EXPRESSION = 2000
+RULES_PER_EXPRESSION = 500
 
 
 def categorize(reports: DataFrame, rules: DataFrame, name_col: str = "acci_name", default: str = "Other") -> DataFrame:
     """Add ``rule_id`` and ``derived_category`` from the keyword rules.
 
     A rule matches when its keyword is a substring of the lower-cased name; the
-    smallest (priority, rule_id) wins.  The rule table is configuration of
-    bounded size, so it is compiled into one ordered CASE expression that runs
-    inside whole-stage code generation, with no join.
+    smallest (priority, rule_id) wins.  The rule table is written by people, so it
+    is compiled into ordered CASE expressions, with no join.
     """
-    n = rules.count()
-    if n > MAX_RULES_AS_EXPRESSION:
-        raise ValueError(f"{n} category rules exceed the supported {MAX_RULES_AS_EXPRESSION}")
     ordered = rules.orderBy("priority", "rule_id").collect()
     lowered = F.lower(F.col(name_col))
-    winner = None
-    for r in ordered:
+    winners = []
+    for k, r in enumerate(ordered):
         cond = F.locate(r["keyword"], lowered) > 0 if r["keyword"] else lowered.isNotNull()
-        winner = F.when(cond, F.lit(r["rule_id"])) if winner is None else winner.when(cond, F.lit(r["rule_id"]))
-    rule_id = winner.cast("long") if winner is not None else F.lit(None).cast("long")
+        if k % RULES_PER_EXPRESSION:
+            winners[-1] = winners[-1].when(cond, F.lit(r["rule_id"]))
+        else:
+            winners.append(F.when(cond, F.lit(r["rule_id"])))
+    rule_id = F.coalesce(*winners, F.lit(None)).cast("long")
     labels = F.create_map(*[x for r in ordered for x in (F.lit(r["rule_id"]), F.lit(r["label"]))]) if ordered else None
     out = reports.withColumn("rule_id", rule_id)
     label = F.try_element_at(labels, F.col("rule_id")) if labels is not None else F.lit(None).cast("string")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import re
 import tempfile
 import uuid
@@ -54,13 +53,23 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def input_version(spark: SparkSession, source: str) -> str:
+    """A key of the files below ``source``: it changes when a file is added, removed or written again."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(source)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    seen = []
+    while files.hasNext():
+        f = files.next()
+        seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join([source, *sorted(seen)]).encode()).hexdigest()[:16]
+
+
 def output_folder(spark: SparkSession, source: str, *parts: str) -> str:
-    """A folder for the tables written from the input folder ``source``.
+    """A folder for the tables written from the input folder ``source`` as its files are now.
 
-    Outputs of different inputs never collide; re-running with the same input
-    overwrites the same folder.
+    Re-running with the same files continues in the same folder; changed files get a new one.
     """
-    key = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    key = input_version(spark, source)
     return "/".join([shared_folder(spark), "zonelens", key, *parts])
 
 

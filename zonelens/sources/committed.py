@@ -1,7 +1,7 @@
 """Tables that are replaced or extended by commits, never by deleting files.
 
 A write goes to a fresh folder under the table root; only after it has finished
-is a marker file created in ``_commits``.  Readers see committed folders only,
+is a numbered marker file created in ``_commits``.  Readers see committed folders only,
 so a job stopped half-way (or an executor lost mid-write) leaves the previous
 contents readable and leaves no partial rows behind.  ``publish`` replaces the
 table's contents (the latest commit wins); ``append`` adds to them (all commits
@@ -10,9 +10,9 @@ are read).
 
 from __future__ import annotations
 
-import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,23 +25,45 @@ class _Hadoop:
         conf = spark.sparkContext._jsc.hadoopConfiguration()
         self.fs = self.Path(self.root).getFileSystem(conf)
 
-    def commits(self) -> list[str]:
+    def markers(self) -> list[str]:
         d = self.Path(f"{self.root}/_commits")
         if not self.fs.exists(d):
             return []
-        return sorted(s.getPath().getName() for s in self.fs.listStatus(d))
+        return sorted(s.getPath().getName() for s in self.fs.listStatus(d) if s.getPath().getName().isdigit())
 
-    def mark(self, name: str, note: str = "") -> None:
-        out = self.fs.create(self.Path(f"{self.root}/_commits/{name}"), False)
+    def read(self, marker: str) -> tuple[str, str]:
+        """The data folder that a marker names, and its note."""
+        stream = self.fs.open(self.Path(f"{self.root}/_commits/{marker}"))
         try:
-            out.write(bytearray(note.encode()))
+            folder, _, note = bytes(stream.readAllBytes()).decode().partition("\n")
         finally:
-            out.close()
+            stream.close()
+        return folder, note
+
+    def commits(self) -> list[tuple[str, str]]:
+        return [self.read(m) for m in self.markers()]
+
+    def mark(self, folder: str, note: str = "") -> None:
+        """Name ``folder`` in the next free marker; of two writers, one takes the number after."""
+        number = int((self.markers() or ["0"])[-1]) + 1
+        while True:
+            path = self.Path(f"{self.root}/_commits/{number:012d}")
+            try:
+                out = self.fs.create(path, False)
+            except Py4JJavaError:
+                if not self.fs.exists(path):
+                    raise
+                number += 1
+                continue
+            try:
+                out.write(bytearray(f"{folder}\n{note}".encode()))
+            finally:
+                out.close()
+            return
 
 
 def new_folder_name() -> str:
-    """Sortable by time of creation, unique across concurrent writers."""
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return uuid.uuid4().hex
 
 
 def _write(df: DataFrame, path: str, partition_by=None, fmt: str = "parquet") -> None:
@@ -90,12 +112,18 @@ def _append_with_note(df: DataFrame, root: str, note: str) -> str:
 
 
 def latest_path(spark: SparkSession, root: str) -> str | None:
-    names = _Hadoop(spark, root).commits()
-    return f"{root.rstrip('/')}/{names[-1]}" if names else None
+    table = _Hadoop(spark, root)
+    markers = table.markers()
+    return f"{root.rstrip('/')}/{table.read(markers[-1])[0]}" if markers else None
 
 
 def committed_paths(spark: SparkSession, root: str) -> list[str]:
-    return [f"{root.rstrip('/')}/{n}" for n in _Hadoop(spark, root).commits()]
+    return [f"{root.rstrip('/')}/{folder}" for folder, _ in _Hadoop(spark, root).commits()]
+
+
+def commit_notes(spark: SparkSession, root: str) -> set[str]:
+    """Notes of all commits, such as the batches merged so far."""
+    return {note for _, note in _Hadoop(spark, root).commits()}
 
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -73,24 +73,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_report_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Incident reports as a stream of the Parquet files landing in ``folder``."""
+    """Incident reports as a stream of the Parquet files in ``folder``, which may also be a single file."""
     reader = spark.readStream.schema(INCIDENT_REPORTS).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """CSV with a header; types from ``schema`` when given, otherwise inferred."""
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
+    """CSV with a header; types from ``schema`` when given, otherwise inferred.
+
+    ``multi_line`` allows line breaks inside quotes, but then each file is read by one task.
+    """
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
 
 
-def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header, every column read as text."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
 
 
 _FEATURE_JSON = T.StructType([

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from zonelens.functions.timeparts import instant_wall_clock, micros_between, parse_time_flexible, wall_clock_instant
+from zonelens.functions.timeparts import micros_between, parse_time_flexible
 from zonelens.operators.panel import STUDY_END, STUDY_START, in_study, with_week
 from zonelens.operators.profiles import hourly_profile
 from zonelens.operators.spatial import ZoneIndex, assign_zones
@@ -102,44 +102,35 @@ LATENESS_SCHEMA = T.StructType([
 ])
 
 
-def arrival_lateness_stream(reports: DataFrame, out_root: str, watermark: str = "2 hours",
-                            available_now: bool = True):
+def arrival_lateness_stream(reports: DataFrame, out_root: str, available_now: bool = True):
     """Per one-hour arrival window: records, records over a day late, records with unreadable times.
 
-    Windows are tumbling on ``received_at``.  The watermark bounds the state:
-    a window's state is dropped once arrivals have moved two hours past it.
-    Every batch appends the windows it changed with the batch id and the latest
-    arrival seen; a window is complete once an arrival at or after its end has
-    been seen.
+    Windows are tumbling on ``received_at``.  Every batch appends its own counts, which are added up on reading.  So
+    files may arrive in any order, no record is ever too late to count, and the stream keeps no state.
     """
     t = parse_time_flexible("acci_time")
     late = micros_between(t, F.col("received_at")) > F.lit(86400 * 1_000_000)
-    rows = reports.withColumn("_arrived", wall_clock_instant("received_at")).withWatermark("_arrived", watermark).select(
-        F.window("_arrived", "1 hour").alias("w"), "received_at", late.alias("_late"), t.isNull().alias("_bad")
-    )
-    windows = rows.groupBy("w").agg(
-        F.count("*").alias("records"), F.count_if(F.coalesce("_late", F.lit(False))).alias("late_records"),
-        F.count_if("_bad").alias("unparsed_records"), F.max("received_at").alias("_max"),
-    )
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        seen = batch.agg(F.max("_max")).scalar()
-        out = batch.select(
-            instant_wall_clock("w.start").alias("window_start"), "records", "late_records", "unparsed_records",
-            F.lit(batch_id).cast("long").alias("batch_id"), seen.cast("timestamp_ntz").alias("seen_until"),
+        counts = batch.groupBy((F.to_date("received_at").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("received_at"))).alias("window_start")).agg(
+            F.count("*").alias("records"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_records"),
+            F.count_if(t.isNull()).alias("unparsed_records"), F.lit(batch_id).cast("long").alias("batch_id"),
+            F.max("received_at").alias("seen_until"),
         )
-        append(out, f"{out_root}/windows", note=str(batch_id))
+        append(counts, f"{out_root}/windows", note=str(batch_id))
 
-    writer = windows.writeStream.outputMode("update").foreachBatch(append_batch)
+    writer = reports.writeStream.foreachBatch(append_batch)
     return _run(writer, f"{out_root}/_checkpoint", available_now)
 
 
 def arrival_lateness_result(spark: SparkSession, out_root: str, complete_only: bool = False) -> DataFrame:
-    """Latest counts per window; with ``complete_only`` only windows whose end has been passed."""
-    parts = read_all(spark, f"{out_root}/windows", LATENESS_SCHEMA)
-    latest = parts.groupBy("window_start").agg(F.max_by(F.struct(*parts.columns), "batch_id").alias("r"))
-    out = latest.select("r.*")
+    """Counts per window; with ``complete_only`` only windows whose end has been passed.
+
+    A batch that ran again after a stop has appended equal rows, which count once.
+    """
+    parts = read_all(spark, f"{out_root}/windows", LATENESS_SCHEMA).distinct()
+    out = parts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in ("records", "late_records", "unparsed_records")))
     if complete_only:
         seen = parts.agg(F.max("seen_until")).scalar()
         out = out.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= seen)
-    return out.select("window_start", "records", "late_records", "unparsed_records")
+    return out
