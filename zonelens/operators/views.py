@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonelens.functions.timeparts import parse_time_strict
+from zonelens.functions.timeparts import day_type, parse_time_strict
 
 
 def select_values(df: DataFrame, field: str, values=None) -> DataFrame:
@@ -99,22 +99,39 @@ def space_time_views(panel: DataFrame, features: DataFrame, zones=None, weeks=No
     return {"map": zone_map_totals(panel, features, weeks), "trend": weekly_trend(panel, zones)}
 
 
-def time_of_day_views(rows: DataFrame, categories=None, hours=None) -> dict[str, DataFrame]:
-    """Hour profile filtered by category; category counts, shares and stacks filtered by hour."""
-    from zonelens.operators.profiles import hourly_profile
-    counts = category_counts(rows, hours)
-    return {
-        "profile": hourly_profile(rows, categories),
-        "counts": counts,
-        "shares": category_share(rows, hours),
-        "stack": stack_offsets(counts),
-    }
-
-
-def density_views(zoned: DataFrame, population: DataFrame, categories=None) -> dict[str, DataFrame]:
-    """Unfiltered category counts, and zone counts against density filtered by category."""
-    from zonelens.operators.enrich import counts_vs_density
-    return {
-        "categories": rank_categories(category_counts(zoned)),
-        "density": counts_vs_density(zoned, population, categories).drop("_rows"),
-    }
+def time_of_day_views(rows: DataFrame, categories=None, hours=None) -> DataFrame:
+    """The linked hour profile and category mix as one table with a ``view`` column.
+
+    ``hour_profile`` counts the selected categories per day type and hour, per observed date of that day type;
+    ``category_mix`` gives each category's share of the rows within the selected hours.  Each view obeys only the
+    other's selection, and an empty selection keeps every row.  Both start from one count per date, hour and category.
+    """
+    t = parse_time_strict("acci_time")
+    cells = rows.select(F.to_date(t).alias("date"), F.hour(t).alias("hour"), "category").groupBy("date", "hour", "category").agg(F.count("*").alias("n"))
+    parsed = cells.where("date is not null").withColumn("day_type", day_type(F.col("date")))
+    dates = parsed.groupBy("day_type").agg(F.count_distinct("date").alias("dates"))
+    profile = select_values(parsed, "category", categories).groupBy("day_type", "hour").agg(F.sum("n").alias("incident_count"))
+    profile = profile.join(dates, "day_type").select(
+        F.lit("hour_profile").alias("view"), "day_type", F.col("hour").cast("int").alias("hour"), F.lit(None).cast("string").alias("category"),
+        "incident_count", (F.col("incident_count") / F.col("dates")).alias("value"))
+    mix = (select_range(cells, F.col("hour"), hours) if hours else cells).groupBy("category").agg(F.sum("n").alias("incident_count"))
+    total = F.sum("incident_count").over(Window.partitionBy())
+    return profile.unionByName(mix.select(
+        F.lit("category_mix").alias("view"), F.lit(None).cast("string").alias("day_type"), F.lit(None).cast("int").alias("hour"), "category",
+        "incident_count", (F.col("incident_count") / total).alias("value")))
+
+
+def density_views(zoned: DataFrame, population: DataFrame, categories=None) -> DataFrame:
+    """The linked category counts and zone densities as one table with a ``view`` column.
+
+    ``categories`` counts all rows per category; ``zones`` counts the selected categories per zone beside its
+    published density.  Both start from one count per zone and category.
+    """
+    cells = zoned.groupBy("community", "category").agg(F.count("*").alias("n"))
+    text = F.lit(None).cast("string")
+    first = cells.groupBy("category").agg(F.sum("n").alias("incident_count")).select(
+        F.lit("categories").alias("view"), "category", text.alias("community"), "incident_count", F.lit(None).cast("double").alias("population_density"))
+    density = population.where("name is not null").groupBy(F.col("name").alias("community")).agg(F.max("population_density").alias("population_density"))
+    zones = select_values(cells, "category", categories).groupBy("community").agg(F.sum("n").alias("incident_count"))
+    return first.unionByName(zones.join(density, "community", "left").select(
+        F.lit("zones").alias("view"), text.alias("category"), "community", "incident_count", "population_density"))

@@ -7,7 +7,6 @@ folder (``spark.checkpoint.dir``), in a sub-folder keyed by the input folder.
 from __future__ import annotations
 
 import math
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from zonelens.functions.timeparts import parse_time_flexible, time_form
 from zonelens.operators import clusters, enrich, insights, learn, panel, profiles, quality, sketches, spatial, views
 from zonelens.operators.spatial import ZoneIndex
 from zonelens.plans import jobs
-from zonelens.session import balanced, output_folder
+from zonelens.session import balanced, input_version, output_folder
 from zonelens.sources.tables import read_table, read_report_stream
 
 START, END = panel.STUDY_START, panel.STUDY_END
@@ -39,8 +38,8 @@ _INDEXES: dict = {}
 
 
 def _index(spark, d) -> ZoneIndex:
-    """The zone index of a folder, built once per application (the zone table is fixed)."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(d))
+    """The zone index of a folder, built once per application while its zone file stays the same."""
+    key = (spark.sparkContext.applicationId, input_version(spark, f"{d.rstrip('/')}/zone_features.parquet"))
     if key not in _INDEXES:
         _INDEXES[key] = ZoneIndex.build(_features(spark, d))
     return _INDEXES[key]
@@ -302,6 +301,20 @@ def density_correlation(spark, d):
     return insights.correlation_by_group(overall.unionByName(per_category))
 
 
+def time_of_day_views(spark, d):
+    """Linked views with Minor and Other selected on one side and the hours from 7 to 19 on the other."""
+    return views.time_of_day_views(_reports(spark, d), ["Minor", "Other"], (7, 19))
+
+
+def density_views(spark, d):
+    """Linked views with Major incidents selected."""
+    return views.density_views(_zoned(spark, d), _population(spark, d), ["Major"])
+
+
+def zone_category_trend(spark, d):
+    return insights.zone_category_trend(_zoned(spark, d), START, END)
+
+
 def density_outliers(spark, d):
     return insights.density_outliers(_points(spark, d))
 
@@ -343,7 +356,7 @@ def duplicate_report_audit(spark, d):
 
 
 def latest_incident_reports(spark, d):
-    return quality.upsert_current_reports(_reports(spark, d), output_folder(spark, d, "current_reports"))
+    return quality.upsert_current_reports(_reports(spark, d), output_folder(spark, d, "current_reports"), "whole table")
 
 
 def normalized_incident_names(spark, d):
@@ -395,7 +408,7 @@ def incident_location_kmeans(spark, d):
 def streaming_zone_week_counts(spark, d):
     from zonelens.streaming import jobs as stream
     out = output_folder(spark, d, "stream_zone_week")
-    reports = read_report_stream(spark, d, "incident_reports.parquet")
+    reports = read_report_stream(spark, f"{d.rstrip('/')}/incident_reports.parquet")
     stream.zone_week_counts_stream(reports, _index(spark, d), out, START, END)
     return stream.zone_week_counts_result(spark, out, START)
 
@@ -403,14 +416,14 @@ def streaming_zone_week_counts(spark, d):
 def streaming_hourly_profile(spark, d):
     from zonelens.streaming import jobs as stream
     out = output_folder(spark, d, "stream_hourly")
-    stream.hourly_profile_stream(read_report_stream(spark, d, "incident_reports.parquet"), out)
+    stream.hourly_profile_stream(read_report_stream(spark, f"{d.rstrip('/')}/incident_reports.parquet"), out)
     return stream.hourly_profile_result(spark, out)
 
 
 def streaming_arrival_lateness(spark, d):
     from zonelens.streaming import jobs as stream
     out = output_folder(spark, d, "stream_lateness")
-    stream.arrival_lateness_stream(read_report_stream(spark, d, "incident_reports.parquet"), out)
+    stream.arrival_lateness_stream(read_report_stream(spark, f"{d.rstrip('/')}/incident_reports.parquet"), out)
     return stream.arrival_lateness_result(spark, out)
 
 
