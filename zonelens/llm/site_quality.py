@@ -60,14 +60,14 @@ class TextEvidence:
         share = good.mean() if len(good) else 0
         if not 0 < share < 1:
             return cls(np.zeros(1, np.int64), np.zeros(1), 0.0)
-        found, at = np.unique(feature, return_inverse=True)
-        total, hits = np.bincount(at), np.bincount(at, weights=good[row])
+        total = np.bincount(feature)
+        hits = np.bincount(feature, weights=good[row])
         contrast = np.abs(hits - total * share) / np.sqrt(total * share * (1 - share) + 1)
         kept = np.sort(np.argsort(-contrast, kind="stable")[:KEPT_FEATURES])
-        place = np.full(len(found), -1)
+        place = np.full(len(total), -1, np.int32)
         place[kept] = np.arange(len(kept))
-        used = place[at] >= 0
-        row, at = row[used], place[at[used]]
+        used = place[feature] >= 0
+        row, at = row[used], place[feature[used]]
         weights, constant, prior = np.zeros(len(kept)), 0.0, np.log(share / (1 - share))
         mean, spread = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
         for step in range(1, STEPS + 1):
@@ -77,7 +77,7 @@ class TextEvidence:
             mean, spread = 0.9 * mean + 0.1 * slope, 0.99 * spread + 0.01 * slope**2
             move = 0.1 * mean / (1 - 0.9**step) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
             weights, constant = weights - move[:-1], constant - move[-1]
-        return cls(found[kept], weights, float(constant))
+        return cls(kept, weights, float(constant))
 
     def of(self, texts: pa.Array) -> np.ndarray:
         row, feature = features_of(texts)
@@ -96,14 +96,14 @@ def _learned_from(docs: DataFrame, labels: DataFrame, good: Column) -> TextEvide
             row, feature = features_of(batch.column(1))
             order = np.argsort(row, kind="stable")
             ends = np.cumsum(np.bincount(row, minlength=batch.num_rows))
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(feature[order]))
+            lists = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(feature[order].astype(np.int32)))
             yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["good", "features"])
 
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("good", "text")
-    rows = texts.mapInArrow(collect, "good double, features array<long>").toArrow()
+    rows = texts.mapInArrow(collect, "good double, features array<int>").toArrow()
     lists = rows["features"].combine_chunks()
-    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, np.int64)
-    return TextEvidence.learned(np.repeat(np.arange(len(sizes)), sizes), lists.flatten().to_numpy(), rows["good"].to_numpy())
+    sizes = np.diff(lists.offsets.to_numpy()) if len(lists) else np.zeros(0, int)
+    return TextEvidence.learned(np.repeat(np.arange(len(sizes), dtype=np.int32), sizes), lists.flatten().to_numpy(), rows["good"].to_numpy())
 
 
 def _strength(mean: str, prior: str, count: str) -> Column:
