@@ -40,6 +40,15 @@ def test_equals_comparison_of_all_pairs(documents):
     assert found(near_duplicates(documents(list(texts.values())))) == components(texts)
 
 
+def test_long_lists_with_many_components(documents):
+    draw = random.Random(5)
+    base = [f"w{k}" for k in range(250)]
+    edited = lambda share: " ".join(f"v{draw.random()}" if draw.random() < share else w for w in base)
+    texts = [edited(draw.choice((0.01, 0.02, 0.03, 0.035, 0.04, 0.05))) for _ in range(400)]
+    assert len({x for _, x, _ in components(dict(enumerate(texts))).values()}) > 20
+    assert found(near_duplicates(documents(texts))) == components(dict(enumerate(texts)))
+
+
 def test_a_chain_of_edits_is_one_component(documents):
     words = [f"w{k}" for k in range(400)]
     texts = {}

@@ -13,8 +13,8 @@ The steps are:
    collisions in all share one of them).  Each posting list first offers one hub, the member with the fewest
    shingles of its own, so a list gives as many pairs as it has members, and never all its pairs.
    Pairs above the match threshold are confirmed on the full sets.
-5. Posting lists whose members all belong to one component by then are skipped.  The others give the pairs
-   between their different components.
+5. Posting lists whose members all belong to one component by then are skipped.  Short ones of the others give
+   the pairs between their components; the members of long ones are compared in blocks, without a row for each pair.
 
 The estimate in steps 2 and 4 misses a pair of exactly the threshold similarity with a chance below 1e-7.
 """
@@ -34,6 +34,8 @@ from zonelens.session import stored
 
 COORDINATES = 128
 SLACK = 5.6  # standard deviations below the expected number of collisions
+SHORT_LIST = 50  # members up to which a posting list is turned into pairs
+BLOCK = 256  # documents of a longer list that are compared at once
 SKETCH = "doc_id long, n_shingles long, class_a long, class_b long, signature array<long>"
 
 
@@ -133,18 +135,79 @@ def similar_links(docs: DataFrame, singles: DataFrame, size: int, percent: int)
     groups = connected_components(links)
     placed = postings.join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "item", "doc_id", "known", "total", F.coalesce("component", "doc_id").alias("component"))
-    mixed_lists = (placed.groupBy("item").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("total").alias("shortest"))
-                   .where("low != high"))
-    # at most `known` shingles are common, so the sizes of both sets have an upper bound
-    room = F.lit(100 + percent) * F.col("known")
-    open_lists = placed.join(mixed_lists, "item")
-    seekers = open_lists.where(room >= F.lit(percent) * (F.col("total") + F.col("shortest")))
-    left, right = (seekers.select("item", *(F.col(c).alias(f"{c}_{x}") for c in ("doc_id", "known", "total", "component"))) for x in "ab")
-    common = F.least("known_a", "known_b")
-    rest = (left.join(right, "item").where("component_a < component_b")
-            .where(F.lit(100 + percent) * common >= F.lit(percent) * (F.col("total_a") + F.col("total_b")))
-            .select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct())
-    return links.union(_confirmed(rest, sets, percent))
+    lists = placed.groupBy("item").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.min("total").alias("shortest"),
+        F.count("*").alias("members"), F.min("doc_id").alias("hub")).where("low != high")
+    # at most `known` shingles of a document are common, so no partner may be longer than that allows
+    seekers = stored(placed.join(lists, "item").where(
+        F.lit(100 + percent) * F.col("known") >= F.lit(percent) * (F.col("total") + F.col("shortest"))), "open-postings")
+    left, right = (seekers.where(F.col("members") <= SHORT_LIST)
+                   .select("item", F.col("doc_id").alias(x), F.col("component").alias(f"component_{x}")) for x in "ab")
+    rest = left.join(right, "item").where("component_a < component_b").select("a", "b").distinct()
+    long_lists = seekers.where(F.col("members") > SHORT_LIST)
+    return links.union(_confirmed(rest, sets, percent)).union(_links_in_blocks(long_lists, sets, percent))
+
+
+def _links_in_blocks(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components that meet in long posting lists.
+
+    The documents that such lists connect form a family.  A family is cut into blocks of about BLOCK
+    documents, each of one large component or of several small ones, and blocks are compared with each other
+    inside tasks.  Blocks of the same component are skipped.
+    """
+    members = postings.groupBy("doc_id").agg(F.first("component").alias("component"), F.first("known").alias("known"))
+    families = connected_components(postings.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
+    placed = stored(members.join(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")), "doc_id"), "families")
+    sizes = placed.groupBy("family", "component").agg(F.count("*").alias("size"))
+    small = sizes.where(F.col("size") <= BLOCK // 2).groupBy("family").agg(F.sum("size").alias("small"))
+    parts = lambda n: F.ceil(F.col(n) / BLOCK)
+    block = F.when(F.col("size") > BLOCK // 2, F.struct("component", F.pmod(F.xxhash64("doc_id"), parts("size")).alias("part"))).otherwise(
+        F.struct(F.lit(None).cast("long").alias("component"), F.pmod(F.xxhash64("component"), parts("small")).alias("part")))
+    rows = (placed.join(sizes, ["family", "component"]).join(small, "family", "left").withColumn("block", block)
+            .join(sets.select("doc_id", "signature", "codes"), "doc_id"))
+    lists = {"docs": "doc_id", "components": "component", "known": "known", "widths": F.size("signature"), "lengths": F.size("codes")}
+    blocks = stored(rows.groupBy("family", "block").agg(
+        *(F.collect_list(c).alias(n) for n, c in lists.items()),
+        *(F.flatten(F.collect_list(c)).alias(c) for c in ("signature", "codes"))), "blocks")
+    left, right = (blocks.select("family", *(F.col(c).alias(f"{c}_{x}") for c in blocks.columns[1:])) for x in "ab")
+    pairs = left.join(right, "family").where("block_a < block_b or (block_a = block_b and block_a.component is null)").where(
+        "block_a.component is null or block_b.component is null or block_a.component != block_b.component")
+    names = [*lists, "signature", "codes"]
+
+    def compare(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                sides = [{n: batch.column(f"{n}_{x}")[row].values.to_numpy(zero_copy_only=False) for n in names} for x in "ab"]
+                found = _links_between(*sides, percent)
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+
+    return pairs.select(*(f"{n}_{x}" for x in "ab" for n in names)).mapInArrow(compare, "a long, b long")
+
+
+def _links_between(one: dict, two: dict, percent: int) -> list[tuple[int, int]]:
+    """Links between documents of two blocks: one for each document and component it is linked to."""
+    grids = []
+    for side in (one, two):
+        values = side["signature"].view(np.uint64)
+        grid = np.zeros((len(side["docs"]), COORDINATES), np.uint64)
+        grid[np.repeat(np.arange(len(grid)), side["widths"]), values // np.uint64((1 << 64) // COORDINATES)] = values
+        grids.append(grid)
+    starts = [np.concatenate([[0], np.cumsum(side["lengths"])]) for side in (one, two)]
+    share, links = percent / 100, []
+    for i, own in enumerate(grids[0]):
+        width = np.maximum(one["widths"][i], two["widths"])
+        least = np.maximum(1, np.ceil(width * share - SLACK * np.sqrt(width * (share * (1 - share)))))
+        both = one["lengths"][i] + two["lengths"]
+        able = (100 + percent) * np.minimum(one["known"][i], two["known"]) >= percent * both
+        near = (((grids[1] == own) & (own != 0)).sum(axis=1) >= least) & able & (two["components"] != one["components"][i])
+        codes, linked = one["codes"][starts[0][i] : starts[0][i + 1]], set()
+        for j in np.flatnonzero(near).tolist():
+            if two["components"][j] not in linked:
+                common = len(np.intersect1d(codes, two["codes"][starts[1][j] : starts[1][j + 1]], assume_unique=True))
+                if 100 * common >= percent * (both[j] - common):
+                    linked.add(two["components"][j])
+                    links.append((int(one["docs"][i]), int(two["docs"][j])))
+    return links
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFrame:
