@@ -1,7 +1,7 @@
 """Parsing incident times and deriving calendar parts.
 
 Times are parsed by checking the shape of the text with a regular expression and
-building the value with ``try_make_timestamp_ntz``.  No time zone is involved, so
+adding the clock to the parsed date.  No time zone is involved, so
 a time inside a daylight-saving gap keeps its wall-clock value, and an
 impossible date (31 February, month 13, 29 February of a common year) gives null.
 """
