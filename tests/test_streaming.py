@@ -91,3 +91,9 @@ def test_lateness_counts_files_out_of_order_and_a_table_of_part_files(spark, scr
         frame.select(*(frame[f.name].cast(f.dataType).alias(f.name) for f in INCIDENT_REPORTS)).coalesce(1).write.mode("append").parquet(table)
     J.arrival_lateness_stream(read_report_stream(spark, table, max_files_per_trigger=1), f"{scratch}/late")
     assert sorted((r.window_start.hour, r.records) for r in J.arrival_lateness_result(spark, f"{scratch}/late").collect()) == [(0, 1), (1, 1), (2, 1), (10, 1)]
+
+
+def test_named_stream_queries_read_a_table_of_one_file(spark, small):
+    from zonelens.plans import queries
+    total = read_table(spark, small, "incident_reports").count()
+    assert sum(r.records for r in queries.streaming_arrival_lateness(spark, small).collect()) == total

@@ -74,6 +74,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_report_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Incident reports as a stream of the Parquet files in ``folder``, which may also be a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isFile():
+        folder, pattern = path.getParent().toString(), path.getName()  # a stream reads folders only
     reader = spark.readStream.schema(INCIDENT_REPORTS).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
