@@ -1,4 +1,6 @@
 import json
+import math
+import random
 from collections import Counter
 
 import pytest
@@ -131,6 +133,32 @@ def test_overlap_pairs_and_nearest_zone(spark):
     assert "9" not in near
 
 
+def test_nearest_zone_equals_measuring_every_edge(spark):
+    rng = random.Random(5)
+    zones = [("Z%d" % i, None, "Polygon", [square(x, y, x + 0.25, y + 0.5), square(x + 0.125, y + 0.125, x + 0.1875, y + 0.25)])
+             for i, (x, y) in enumerate((rng.randrange(-40, 40) / 2, rng.randrange(-40, 40) / 2) for _ in range(60))]
+    zones += [("far", None, "Polygon", [square(100, 60, 101, 61)]), zones[0], ("none", None, None, None)]
+    spots = [(rng.uniform(-30, 30), rng.uniform(-30, 30)) for _ in range(150)]
+    spots += [(zones[0][3][0][0][0], zones[0][3][0][0][1]), (500.0, -500.0), (99.0, 60.5), (0.0, 0.0), (0.0, 0.0), (None, 1.0)]
+
+    def away(p, a, b):
+        dx, dy = b[0] - a[0], b[1] - a[1]
+        t = min(1, max(0, ((p[0] - a[0]) * dx + (p[1] - a[1]) * dy) / (dx * dx + dy * dy)))
+        return math.hypot(p[0] - a[0] - t * dx, p[1] - a[1] - t * dy)
+
+    got = {int(r["acci_id"]): r for r in S.nearest_zones(points(spark, spots), features(spark, zones)).collect()}
+    assert len(got) == len(spots)
+    for i, p in enumerate(spots[:-1]):
+        all_zones = [min(away(p, a, b) for ring in z[3] for a, b in zip(ring, ring[1:])) for z in zones if z[3]]
+        least = min(all_zones)
+        assert got[i]["distance_deg"] == pytest.approx(least, abs=1e-12)
+        assert all_zones[got[i]["nearest_feature_pos"]] == pytest.approx(least, abs=1e-12)
+    assert got[150]["nearest_feature_pos"] == 0 and got[150]["distance_deg"] == 0
+    assert got[len(spots) - 1]["nearest_feature_pos"] is None
+    empty = S.nearest_zones(points(spark, spots[:3]), features(spark, zones[-1:])).collect()
+    assert [r["distance_deg"] for r in empty] == [None] * 3
+
+
 def test_grid_counts_use_floor_cells(spark):
     pts = points(spark, [(0.0, 0.0), (0.015625, 0.0), (-0.001, 0.5), (None, 1.0)])
     got = sorted(tuple(r) for r in S.grid_counts(pts).collect())

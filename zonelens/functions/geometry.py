@@ -13,6 +13,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from zonelens.functions.lambdas import let
+
 POLYGONS = "array<array<array<array<double>>>>"
 EARTH_RADIUS_M = 6378137.0  # EPSG:3857 sphere radius, metres
 
@@ -121,36 +123,21 @@ def segment_distance(e, x, y) -> Column:
     t = F.when(len2 == 0, F.lit(0.0)).otherwise(
         F.least(F.lit(1.0), F.greatest(F.lit(0.0), ((x - e["x1"]) * dx + (y - e["y1"]) * dy) / len2))
     )
-    px, py = e["x1"] + t * dx, e["y1"] + t * dy
-    return F.sqrt((x - px) * (x - px) + (y - py) * (y - py))
+    return let(t, lambda t: let(x - (e["x1"] + t * dx), lambda u: let(y - (e["y1"] + t * dy), lambda v: F.sqrt(u * u + v * v))))
 
 
-def box_distance2(b, x, y) -> Column:
-    """Squared distance from the point to a bounding box (0 inside it)."""
-    x, y = _col(x), _col(y)
-    dx = F.greatest(b["min_x"] - x, F.lit(0.0), x - b["max_x"])
-    dy = F.greatest(b["min_y"] - y, F.lit(0.0), y - b["max_y"])
+def nearest2(a, b) -> Column:
+    """Squared distance between two bounding boxes (0 when they meet)."""
+    dx = F.greatest(b["min_x"] - a["max_x"], F.lit(0.0), a["min_x"] - b["max_x"])
+    dy = F.greatest(b["min_y"] - a["max_y"], F.lit(0.0), a["min_y"] - b["max_y"])
     return dx * dx + dy * dy
 
 
-def _far2(x, y, ax, ay, bx, by) -> Column:
-    d1 = (x - ax) * (x - ax) + (y - ay) * (y - ay)
-    d2 = (x - bx) * (x - bx) + (y - by) * (y - by)
-    return F.greatest(d1, d2)
-
-
-def box_boundary_bound2(b, x, y) -> Column:
-    """Squared upper bound of the distance from the point to a shape whose tight bounding box is ``b``.
-
-    The shape touches every side of its box, so it is no farther than the far end
-    of the nearest side.
-    """
-    x, y = _col(x), _col(y)
-    x0, y0, x1, y1 = b["min_x"], b["min_y"], b["max_x"], b["max_y"]
-    return F.least(
-        _far2(x, y, x0, y0, x1, y0), _far2(x, y, x0, y1, x1, y1),
-        _far2(x, y, x0, y0, x0, y1), _far2(x, y, x1, y0, x1, y1),
-    )
+def farthest2(a, b) -> Column:
+    """Squared distance between the points of two bounding boxes that lie farthest apart."""
+    dx = F.greatest(b["max_x"] - a["min_x"], a["max_x"] - b["min_x"])
+    dy = F.greatest(b["max_y"] - a["min_y"], a["max_y"] - b["min_y"])
+    return dx * dx + dy * dy
 
 
 def mercator_x(lon) -> Column:
@@ -173,12 +160,18 @@ def make_point(lon, lat) -> Column:
     return F.struct(_col(lon).cast("double").alias("lon"), _col(lat).cast("double").alias("lat"))
 
 
-def to_wgs84(parts, crs: str) -> Column:
-    """Bring parts in EPSG:4326 or EPSG:3857 to WGS84 degrees; other systems are rejected."""
-    code = crs.upper().replace("URN:OGC:DEF:CRS:", "").replace("::", ":")
-    if code in ("EPSG:4326", "OGC:1.3:CRS84", "OGC:CRS84", "CRS84"):
-        return _col(parts)
-    if code == "EPSG:3857":
-        return F.transform(_col(parts), lambda part: F.transform(part, lambda ring: F.transform(
-            ring, lambda v: F.array(mercator_lon(v[0]), mercator_lat(v[1])))))
-    raise ValueError(f"unsupported coordinate reference system: {crs}")
+def in_degrees(geometry: Column, declared: Column) -> Column:
+    """A GeoJSON geometry (type, coordinates text) in degrees, given the text of its file's ``crs`` member.
+
+    Without a declaration the coordinates are degrees already.  Web-mercator polygons are converted; other kinds
+    of geometry become null then.  Any further system raises an error when the geometry is read.
+    """
+    name = F.get_json_object(declared, "$.properties.name")
+    code = F.coalesce(F.regexp_replace(F.upper(name), "^(URN:OGC:DEF:CRS:)?(EPSG|OGC):(.*:)?", "$2:"), declared)
+    parts = F.transform(parse_polygons(geometry["type"], geometry["coordinates"]), lambda part: F.transform(
+        part, lambda ring: F.transform(ring, lambda v: F.array(mercator_lon(v[0]), mercator_lat(v[1])))))
+    text = F.when(geometry["type"] == "Polygon", F.to_json(parts[0])).otherwise(F.to_json(parts))
+    converted = F.when(text.isNotNull(), F.struct(geometry["type"].alias("type"), text.alias("coordinates")))
+    return (F.when(declared.isNull() | code.isin("EPSG:4326", "OGC:CRS84"), geometry).when(code == "EPSG:3857", converted)
+            .otherwise(F.raise_error(F.concat(F.lit("unsupported coordinate reference system: "), code)).cast(
+                "struct<type:string,coordinates:string>")))

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from zonelens.functions import geometry as G
 from zonelens.functions.lambdas import let
+from zonelens.session import stored
 
 UNSPECIFIED = "Unspecified"
 DEFAULT_CELL = None  # chosen from the zones; see ``choose_cell_size``
 CELLS_PER_ZONE = 8  # grid cells across a zone of median extent
 DEFAULT_BROADCAST_BYTES = 256 * 1024 * 1024
+FANOUT = 8  # cells of one level of the edge tree along a cell of the next
 
 
 def zone_parts(features: DataFrame) -> DataFrame:
@@ -219,73 +221,74 @@ def unzoned_points(incidents: DataFrame, features, lon: str = "acci_y", lat: str
     return joined.where(F.coalesce(F.size(hits_expr(lon, lat)), F.lit(0)) == 0).select(*cols)
 
 
-def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", lat: str = "acci_x") -> DataFrame:
-    """For each row, the zone whose ring segments come closest, with that distance.
+def _edge_tree(parts: DataFrame, size: float) -> list[DataFrame]:
+    """The zones' edges in nested grid cells, finest level (cells of ``size`` degrees) first.
 
-    Candidate zones are narrowed per distinct point with bounding-box bounds (a
-    zone is kept when the distance to its box is no more than the best
-    guaranteed distance of any zone), then the exact segment distance decides;
-    ties go to the smaller feature_pos.  Adds nearest_feature_pos,
-    nearest_community and distance_deg.
+    Each level has one row per occupied cell: nx, ny, box (around its edges) and items, which are the edges
+    themselves at the first level and the occupied cells of the level before at the others.  A cell takes
+    FANOUT x FANOUT cells of the level before, and the last level has one cell.
     """
-    parts = zone_parts(features)
-    zone_edges = parts.groupBy("feature_pos").agg(
-        F.first("name").alias("name"), F.flatten(F.collect_list("edges")).alias("edges"),
-        F.struct(
-            F.min("box.min_x").alias("min_x"), F.min("box.min_y").alias("min_y"),
-            F.max("box.max_x").alias("max_x"), F.max("box.max_y").alias("max_y"),
-        ).alias("box"),
-    )
-    boxes = _box_literal(zone_edges)
-    x, y = F.col("_x"), F.col("_y")
-    distinct_pts = points.select(F.col(lon).alias("_x"), F.col(lat).alias("_y")).distinct()
-    bound = F.array_min(F.transform(boxes, lambda f: G.box_boundary_bound2(f["box"], x, y)))
-    near = let(bound, lambda ub: F.transform(
-        F.filter(boxes, lambda f: G.box_distance2(f["box"], x, y) <= ub), lambda f: f["feature_pos"]))
-    from zonelens.session import shared_folder
-    shared_folder(points.sparkSession)
-    # The candidate pairs are computed once and stored: the bound and the filter
-    # are higher-order functions that would otherwise run again for every use.
-    cands = distinct_pts.select("_x", "_y", F.explode(near).alias("feature_pos")).checkpoint()
-    scored = cands.join(zone_edges.select("feature_pos", "name", "edges"), "feature_pos").select(
-        "_x", "_y",
-        F.struct(
-            F.when(F.exists("edges", lambda e: G.on_edge(e, x, y)), F.lit(0.0)).otherwise(
-                F.array_min(F.transform("edges", lambda e: G.segment_distance(e, x, y)))
-            ).alias("d"),
-            F.col("feature_pos"), F.col("name"),
-        ).alias("s"),
-    )
-    best = scored.groupBy("_x", "_y").agg(F.min("s").alias("s"))
-    joined = points.join(best, (points[lon] == best["_x"]) & (points[lat] == best["_y"]), "left")
-    return joined.select(
-        *[points[c] for c in points.columns],
-        F.col("s.feature_pos").alias("nearest_feature_pos"),
-        F.col("s.name").alias("nearest_community"),
-        F.col("s.d").alias("distance_deg"),
-    )
-
+    edges = parts.select("feature_pos", "name", F.explode("edges").alias("edge"))
+    ends = {f"{f}_{c}": g(f"edge.{c}1", f"edge.{c}2") for f, g in (("min", F.least), ("max", F.greatest)) for c in "xy"}
+    items = edges.select(F.struct(
+        F.struct(*(v.alias(k) for k, v in ends.items())).alias("box"), "feature_pos", "name", "edge").alias("item"))
+    west, south, east, north = items.agg(
+        F.min("item.box.min_x"), F.min("item.box.min_y"), F.max("item.box.min_x"), F.max("item.box.min_y")).first()
+    cells = items.select(F.floor((F.col("item.box.min_x") - F.lit(west)) / size).alias("nx"),
+                         F.floor((F.col("item.box.min_y") - F.lit(south)) / size).alias("ny"), "item")
+    last = 0 if west is None else math.floor(max(east - west, north - south) / size)
+    levels = []
+    while True:
+        level = cells.groupBy("nx", "ny").agg(F.collect_list("item").alias("items"), F.struct(*(
+            getattr(F, k[:3])(f"item.box.{k}").alias(k) for k in ends)).alias("box"))
+        levels.append(stored(level, "zone-edges"))
+        if last == 0:
+            return levels
+        last //= FANOUT
+        cells = levels[-1].select(F.floor(F.col("nx") / FANOUT).alias("nx"), F.floor(F.col("ny") / FANOUT).alias("ny"),
+                                  F.struct("box", "nx", "ny").alias("item"))
+
+
+def _closest(area: Column, items: Column) -> Column:
+    """The items that can hold the nearest edge of some point in ``area``."""
+    reach = F.array_min(F.transform(items, lambda i: G.farthest2(area, i["box"])))
+    return let(reach, lambda r: F.filter(items, lambda i: G.nearest2(area, i["box"]) <= r * (1 + 1e-9)))
 
-MAX_LITERAL_ZONES = 50000
 
+def nearest_zones(points: DataFrame, features: DataFrame, lon: str = "acci_y", lat: str = "acci_x") -> DataFrame:
+    """For each row, the zone whose ring segments come closest, with that distance.
 
-def _box_literal(zone_edges: DataFrame) -> Column:
-    """The zones' bounding boxes as one array literal (bounded by the number of zones, checked)."""
-    rows = zone_edges.select("feature_pos", "box").limit(MAX_LITERAL_ZONES + 1).collect()
-    if len(rows) > MAX_LITERAL_ZONES:
-        raise ValueError(f"more than {MAX_LITERAL_ZONES} zones; nearest-zone search needs a smaller zone table")
-    if not rows:
-        return F.lit(None).cast(_BOXES)
-    items = ", ".join(
-        "named_struct('feature_pos', CAST({} AS BIGINT), 'box', named_struct('min_x', CAST({!r} AS DOUBLE), "
-        "'min_y', CAST({!r} AS DOUBLE), 'max_x', CAST({!r} AS DOUBLE), 'max_y', CAST({!r} AS DOUBLE)))".format(
-            r["feature_pos"], *(float(r["box"][k]) for k in ("min_x", "min_y", "max_x", "max_y")))
-        for r in rows
+    Points are gathered into grid cells.  Each occupied cell goes down a tree of nested cells with the zones'
+    edges and keeps only the branches that can hold its nearest edge.  The points of the cell
+    are then measured against the few edges left, so neither many zones nor many points off one coast
+    make the search test everything.  Ties go to the smaller feature_pos.  Adds nearest_feature_pos,
+    nearest_community and distance_deg, which are null when a coordinate is null or no zone has a geometry.
+    """
+    parts = zone_parts(features)
+    size = choose_cell_size(parts)
+    *finer, top = _edge_tree(parts, size)
+    located = points.withColumns({"_px": F.floor(F.col(lon) / size), "_py": F.floor(F.col(lat) / size)})
+    area = F.struct(F.min(lon).alias("min_x"), F.min(lat).alias("min_y"), F.max(lon).alias("max_x"), F.max(lat).alias("max_y"))
+    near = located.where("_px is not null and _py is not null").groupBy("_px", "_py").agg(area.alias("_area"))
+    near = near.withColumn("_items", top.select("items").scalar())
+    left = _closest(F.col("_area"), F.col("_items"))
+    for level in reversed(finer):
+        branches = near.select("_px", "_py", "_area", F.explode(left).alias("_cell"))
+        below = branches.join(level.select("nx", "ny", "items"), (F.col("_cell.nx") == F.col("nx")) & (F.col("_cell.ny") == F.col("ny")))
+        near = below.groupBy("_px", "_py").agg(F.first("_area").alias("_area"), F.flatten(F.collect_list("items")).alias("_items"))
+    near = near.select("_px", "_py", left.alias("_edges"))
+    x, y = F.col(lon), F.col(lat)
+    spot = F.struct(x.alias("min_x"), y.alias("min_y"), x.alias("max_x"), y.alias("max_y"))
+    measured = F.transform(_closest(spot, F.col("_edges")), lambda i: F.struct(
+        F.when(G.on_edge(i["edge"], x, y), F.lit(0.0)).otherwise(G.segment_distance(i["edge"], x, y)).alias("distance"),
+        i["feature_pos"].alias("feature_pos"), i["name"].alias("name")))
+    found = located.join(near, ["_px", "_py"], "left").select(*points.columns, F.array_min(measured).alias("_nearest"))
+    return found.select(
+        *points.columns,
+        F.col("_nearest.feature_pos").alias("nearest_feature_pos"),
+        F.col("_nearest.name").alias("nearest_community"),
+        F.col("_nearest.distance").alias("distance_deg"),
     )
-    return F.expr(f"array({items})")
-
-
-_BOXES = "array<struct<feature_pos:bigint,box:struct<min_x:double,min_y:double,max_x:double,max_y:double>>>"
 
 
 def grid_counts(incidents: DataFrame, lon: str = "acci_y", lat: str = "acci_x", cells_per_degree: int = 64) -> DataFrame:
