@@ -88,3 +88,18 @@ def test_calendar_parse_and_event_counts(spark):
                                     "acci_time string")
     got = [(r["event"], r["incidents"], r["incidents_per_hour"]) for r in Q.event_incidents(reports, cal).collect()]
     assert got == [("Rush", 3, pytest.approx(3 / (119 / 60 + 1 / 60)))]
+
+
+def test_event_uplift_compares_with_the_weeks_around(spark):
+    calendar = spark.createDataFrame([
+        ("match", "10/01/2024 10:00", "10/01/2024 11:59", "high"), ("match", "10/01/2024 10:00", "10/01/2024 11:59", "high"),
+        ("fair", "10/01/2024 00:00", "17/01/2024 00:00", None), ("quiet", "01/06/2024 00:00", "01/06/2024 01:00", None),
+        ("backwards", "10/01/2024 10:00", "09/01/2024 10:00", None)],
+        "event string, start_text string, end_text string, traffic_impact string")
+    times = ["10/01/2024 10:00", "10/01/2024 11:59", "10/01/2024 11:59", "10/01/2024 12:00", "03/01/2024 10:30", "no time", None]
+    rows = spark.createDataFrame([(t,) for t in times], "acci_time string")
+    got = {r["event"]: tuple(r)[3:] for r in Q.event_uplift(rows, calendar).collect()}
+    assert got["match"] == (3, 1.5, 1, 0.5, 3.0)  # the week after has no reports at all, so its hours don't count
+    assert got["fair"] == (4, 4 / 24, 0, 0.0, None)  # moved by two weeks, as one would share its last minute
+    assert got["quiet"] == (0, None, 0, None, None)
+    assert set(got) == {"match", "fair", "quiet"}

@@ -1,9 +1,13 @@
 import json
 import os
 
+import pytest
+
 from geo import features, points, square
 from zonelens.operators import spatial as S
 from zonelens.operators import views as V
+from zonelens.operators.panel import weekly_panel
+from zonelens.plans.jobs import refresh_from_files
 from zonelens.sources import read_csv, read_csv_strings, read_features, write_csv
 
 
@@ -38,6 +42,59 @@ def test_geojson_lines_layout(spark, scratch):
     assert sorted(r["properties"]["CNAME_E"] for r in read_features(spark, path, layout="lines").collect()) == ["A", "B"]
 
 
+def _collection(path, names, crs=None, corner=(0, 0)):
+    x, y = corner
+    doc = {"type": "FeatureCollection", "features": [
+        {"type": "Feature", "properties": {"CNAME_E": n}, "geometry": {"type": "Polygon", "coordinates": [square(x, y, x + 1e6, y + 1e6)]}}
+        for n in names]}
+    if crs:
+        doc["crs"] = {"type": "name", "properties": {"name": crs}}
+    with open(path, "w") as f:
+        json.dump(doc, f)
+
+
+@pytest.mark.parametrize("layout", ["collection", "lines"])
+def test_positions_count_on_through_all_files(spark, scratch, layout):
+    folder = os.path.join(scratch, "zones")
+    os.makedirs(folder)
+    for name, zones in (("b.json", "CDE"), ("a.json", "AB")):
+        path = os.path.join(folder, name)
+        _collection(path, zones)
+        if layout == "lines":
+            with open(path) as f:
+                features_of_file = json.load(f)["features"]
+            with open(path, "w") as f:
+                f.writelines(json.dumps(z) + "\n" for z in features_of_file)
+    rows = read_features(spark, folder, layout).orderBy("feature_pos").collect()
+    assert [(r["feature_pos"], r["properties"]["CNAME_E"]) for r in rows] == list(enumerate("ABCDE"))
+
+
+def test_declared_coordinate_system_is_obeyed(spark, scratch):
+    path = os.path.join(scratch, "zones.geojson")
+    _collection(path, "A", "urn:ogc:def:crs:EPSG::3857")
+    ring = json.loads(read_features(spark, path).first()["geometry"]["coordinates"])[0]
+    assert ring[2] == pytest.approx([8.983152841195214, 8.946573850543412])  # a million metres east and north
+    _collection(path, "A", "urn:ogc:def:crs:OGC:1.3:CRS84")
+    assert json.loads(read_features(spark, path).first()["geometry"]["coordinates"])[0][2] == [1e6, 1e6]
+    _collection(path, "A", "EPSG:32640")
+    with pytest.raises(Exception, match="unsupported coordinate reference system"):
+        read_features(spark, path).collect()
+
+
+def test_refresh_from_files_equals_the_panel_of_the_tables(spark, scratch):
+    zones = os.path.join(scratch, "zones.geojson")
+    _collection(zones, [' A "north",\nside '], "EPSG:3857")
+    reports = points(spark, [(0.5, 0.5), (0.5, 2.0), (-1.0, 0.0), (None, 1.0)])
+    files = write_csv(reports, os.path.join(scratch, "reports"))
+    out = os.path.join(scratch, "out")
+    for _ in range(2):
+        got = refresh_from_files(spark, files, zones, out)
+    want = weekly_panel(S.assign_zones(reports, read_features(spark, zones)))
+    assert got.dtypes == want.dtypes
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert {r["community"] for r in got.collect()} == {' A "north",\nside ', "Unspecified"}
+
+
 def test_csv_round_trip_keeps_spaces_quotes_and_commas(spark, scratch):
     df = spark.createDataFrame([(" padded ", 'says "hi", twice', 1.5), ("x", None, None)], "a string, b string, c double")
     path = write_csv(df, os.path.join(scratch, "out_csv"))

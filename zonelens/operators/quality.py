@@ -205,3 +205,31 @@ def event_incidents(reports: DataFrame, calendar: DataFrame) -> DataFrame:
         "event", "start_time", "end_time", F.coalesce("incidents", F.lit(0)).cast("long").alias("incidents"),
         (F.coalesce("incidents", F.lit(0)) / (hours + F.lit(1.0 / 60))).alias("incidents_per_hour"),
     )
+
+
+def event_uplift(reports: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Incidents per hour of each valid calendar event against the same hours of the weeks around it.
+
+    The event's span is moved by the fewest whole weeks that avoid an overlap, once back and once ahead.  Dates
+    without any incident are gaps in the data, so their hours count nowhere.  Rates without hours are null.
+    """
+    keys = ["event", "start_time", "end_time"]
+    events = parse_calendar(calendar).where("valid").select(*keys, (F.floor(F.col("duration_minutes") / 10080) + 1).alias("weeks")).distinct()
+    spans = events.select(*keys, F.explode(F.array(F.lit(0), -F.col("weeks"), F.col("weeks"))).alias("moved")).select(
+        *keys, "moved", *(F.expr(f"{c}_time + make_dt_interval(CAST(7 * moved AS INT))").alias(c) for c in ("start", "end")))
+    days = spans.withColumn("day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+    first = F.greatest(F.col("start"), F.col("day").cast("timestamp_ntz"))
+    last = F.least(F.expr("end + INTERVAL '1' MINUTE"), F.date_add("day", 1).cast("timestamp_ntz"))
+    times = reports.select(parse_time_strict("acci_time").alias("time")).where("time is not null").groupBy("time").agg(
+        F.count("*").alias("n")).withColumn("day", F.to_date("time"))
+    per_day = days.withColumn("hours", micros_between(first, last) / F.lit(3600e6)).join(times, "day", "left").groupBy(
+        *keys, "moved", "day").agg(F.sum(F.when(F.col("time").between(F.col("start"), F.col("end")), F.col("n"))).alias("n"),
+                                   F.max(F.when(F.col("time").isNotNull(), F.col("hours"))).alias("hours"))
+    during = F.col("moved") == 0
+    sums = per_day.groupBy(*keys).agg(*(
+        F.coalesce(F.sum(F.when(side, F.col(c))), F.lit(0)).alias(f"{kind}{c}")
+        for kind, side in (("", during), ("base_", ~during)) for c in ("n", "hours")))
+    rates = sums.select(
+        *keys, F.col("n").alias("incidents"), F.try_divide("n", "hours").alias("incidents_per_hour"),
+        F.col("base_n").alias("baseline_incidents"), F.try_divide("base_n", "base_hours").alias("baseline_per_hour"))
+    return rates.withColumn("uplift", F.try_divide("incidents_per_hour", "baseline_per_hour"))

@@ -15,7 +15,7 @@ from zonelens.functions.timeparts import parse_time_flexible, time_form
 from zonelens.operators import clusters, enrich, insights, learn, panel, profiles, quality, sketches, spatial, views
 from zonelens.operators.spatial import ZoneIndex
 from zonelens.plans import jobs
-from zonelens.session import balanced, input_version, output_folder
+from zonelens.session import balanced, input_version, output_folder, stored
 from zonelens.sources.tables import read_table, read_report_stream
 
 START, END = panel.STUDY_START, panel.STUDY_END
@@ -76,10 +76,8 @@ def boundary_incident_audit(spark, d):
 
 
 def unspecified_nearest_zone(spark, d):
-    feats = _features(spark, d)
     outside = spatial.unzoned_points(_reports(spark, d), _index(spark, d)).select("acci_id", "acci_x", "acci_y")
-    near = spatial.nearest_zones(outside, feats)
-    return near.select("acci_id", "acci_x", "acci_y", "nearest_feature_pos", "nearest_community", "distance_deg")
+    return spatial.nearest_zones(stored(outside, "outside-zones"), _features(spark, d))
 
 
 def spatial_grid_counts(spark, d):
@@ -399,6 +397,10 @@ def calendar_event_incidents(spark, d):
     return quality.event_incidents(_reports(spark, d), read_table(spark, d, "traffic_calendar"))
 
 
+def event_uplift(spark, d):
+    return quality.event_uplift(_reports(spark, d), read_table(spark, d, "traffic_calendar"))
+
+
 def incident_location_kmeans(spark, d):
     return learn.kmeans_locations(_reports(spark, d), k=8)
 

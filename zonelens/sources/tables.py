@@ -6,10 +6,12 @@ layout fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from zonelens.functions.geometry import in_degrees
+
 INCIDENT_REPORTS = T.StructType([
     T.StructField("acci_id", T.StringType()),
     T.StructField("acci_time", T.StringType()),
@@ -111,25 +113,30 @@ def read_features(spark: SparkSession, path: str, layout: str = "collection") ->
 
     ``layout="collection"`` reads FeatureCollection documents (one per file);
     ``layout="lines"`` reads one feature per line, which splits across tasks.
-    Coordinates stay as JSON text, because Polygon and MultiPolygon nest to
-    different depths.
+    Positions count on through all files, in the order of their paths.  Coordinates stay as JSON text, because
+    Polygon and MultiPolygon nest to different depths.  A collection that declares web-mercator metres
+    is brought to degrees; any other system than degrees is an error.
     """
     if layout == "collection":
-        doc = T.StructType([T.StructField("features", T.ArrayType(_FEATURE_JSON))])
+        doc = T.StructType([T.StructField("crs", T.StringType()), T.StructField("features", T.ArrayType(_FEATURE_JSON))])
         raw = spark.read.schema(doc).option("multiLine", True).json(path)
-        rows = raw.select(F.posexplode("features").alias("feature_pos", "f"))
+        rows = raw.select(F.col("_metadata.file_path").alias("file"), F.lit(0).alias("block"), "crs",
+                          F.posexplode("features").alias("seq", "f"))
     elif layout == "lines":
         raw = spark.read.schema(_FEATURE_JSON).json(path)
-        rows = raw.select(
-            (F.monotonically_increasing_id()).alias("feature_pos"), F.struct(*raw.columns).alias("f")
-        )
+        rows = raw.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+                          F.lit(None).cast("string").alias("crs"), F.monotonically_increasing_id().alias("seq"),
+                          F.struct(*raw.columns).alias("f"))
     else:
         raise ValueError(f"unknown layout {layout!r}")
-    return rows.select(
-        F.col("feature_pos").cast("long").alias("feature_pos"),
+    earlier = Window.orderBy("file", "block").rowsBetween(Window.unboundedPreceding, -1)  # one row for each split of a file
+    starts = rows.groupBy("file", "block").count().select("file", "block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("file", "block").orderBy("seq")) - 1
+    return rows.withColumn("place", place).join(starts, ["file", "block"]).select(
+        (F.col("start") + F.col("place")).cast("long").alias("feature_pos"),
         F.col("f.type").alias("feature_type"),
         F.coalesce(F.col("f.properties"), F.create_map().cast("map<string,string>")).alias("properties"),
-        F.col("f.geometry").alias("geometry"),
+        in_degrees(F.col("f.geometry"), F.col("crs")).alias("geometry"),
     )
 
 
