@@ -96,7 +96,7 @@ def test_refresh_from_files_equals_the_panel_of_the_tables(spark, scratch):
 
 
 def test_csv_round_trip_keeps_spaces_quotes_and_commas(spark, scratch):
-    df = spark.createDataFrame([(" padded ", 'says "hi", twice', 1.5), ("x", None, None)], "a string, b string, c double")
+    df = spark.createDataFrame([(" padded ", 'says "hi", twice', 1.5), ("x", None, None), ("", "", 2.0)], "a string, b string, c double")
     path = write_csv(df, os.path.join(scratch, "out_csv"))
     back = read_csv(spark, path, schema=df.schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)

@@ -85,12 +85,15 @@ def read_report_stream(spark: SparkSession, folder: str, pattern: str = "*.parqu
     return reader.parquet(folder)
 
 
+NO_VALUE = "\u0001"  # stands for an unquoted empty field while reading, so that quoted empty text stays text
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None, multi_line: bool = False) -> DataFrame:
     """CSV with a header; types from ``schema`` when given, otherwise inferred.
 
     ``multi_line`` allows line breaks inside quotes, but then each file is read by one task.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
+    reader = spark.read.option("header", True).option("escape", '"').option("nullValue", NO_VALUE).option("multiLine", multi_line)
     if schema is not None:
         return reader.schema(schema).csv(path)
     return reader.option("inferSchema", True).csv(path)
@@ -98,7 +101,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
 
 def read_csv_strings(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """CSV with a header, every column read as text."""
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line).csv(path)
+    reader = spark.read.option("header", True).option("escape", '"').option("nullValue", NO_VALUE)
+    return reader.option("multiLine", multi_line).csv(path)
 
 
 _FEATURE_JSON = T.StructType([
