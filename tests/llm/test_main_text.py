@@ -18,6 +18,17 @@ def test_article_without_its_surroundings():
     assert main_text(PAGE, grown_tree(LABELLED)) == expected
 
 
+def test_marked_elements_around_the_whole_text():
+    tree, expected = grown_tree(LABELLED), "Title & more\nOne two three four five six.\nShort.\nLast <b> line"
+    for start, end in (("<form action=x>", "</form>"), ('<div class="has-sidebar">', "</div>"), ('<form><div id="share-page">', "</div></form>")):
+        assert main_text(PAGE.replace('class="home">', f'class="home">{start}').replace("</body>", f"{end}</body>"), tree) == expected
+    long, remark = " ".join(["word"] * 40), " ".join(["remark"] * 100)
+    page = f'<div class="with-comments"><div>{long}</div><div class="comments">{remark}</div></div><div class="footer">{long}</div>'
+    assert main_text(page, tree) == long
+    titled = f'<article><div class="entry-header"><h1>A title</h1></div><p>{long}</p><div class="comments"><article>{remark}</article></div></article>'
+    assert main_text(titled, tree) == f"A title\n{long}"
+
+
 def test_pages_without_an_article_element():
     long = " ".join(["word"] * 40)
     page = f"<div><a href=a>One</a></div><div><a href=b>Two</a></div><div>{long}</div><p>{long} end</p><div><a href=c>More</a></div>"

@@ -7,6 +7,7 @@ labelled blocks in ``LABELLED`` tells main text from the rest.
 
 from __future__ import annotations
 
+import heapq
 import html
 import re
 
@@ -27,6 +28,10 @@ FRAME_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb b
 disqus footer form header masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related
 replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
 BODY_TAGS = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# An element with such a mark may still hold the page's text.  It does if the text outside is shorter than this share of its own:
+# if it has the page's only articles, if there are none, and if there is one outside.
+ONLY_ARTICLE, NO_ARTICLE, SEEN_ARTICLE = 1.0, 0.25, 0.05
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
@@ -73,16 +78,42 @@ def decided(tree, values) -> bool:
     return tree
 
 
+def opened_frames(outer: list[int], fixed: list[bool], words: list[int], articles: list[int]) -> set[int]:
+    """The marked elements that hold the page's text instead of surrounding it, such as a form around the whole page.
+
+    Lists go by element, and 0 is the page: the marked element around it, whether it always surrounds, its unlinked words
+    and its articles (both without those of marked elements inside).  An element is opened if the text outside is short against its own.
+    """
+    all_words, all_articles, inner = words[:], articles[:], [[] for _ in outer]
+    for k in range(len(outer) - 1, 0, -1):
+        if not fixed[k]:
+            all_words[outer[k]] += all_words[k]
+            all_articles[outer[k]] += all_articles[k]
+            inner[outer[k]].append((not all_articles[k], -all_words[k], k))
+    opened, seen, outside, waiting = {0}, articles[0], words[0], inner[0]
+    heapq.heapify(waiting)
+    while waiting:
+        no_article, size, k = heapq.heappop(waiting)
+        if outside < -size * (SEEN_ARTICLE if seen else NO_ARTICLE if no_article else ONLY_ARTICLE):
+            opened.add(k)
+            seen, outside = seen + articles[k], outside + words[k]
+            for each in inner[k]:
+                heapq.heappush(waiting, each)
+    return opened
+
+
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     """The page's text blocks in order: text, link density, inside a surrounding element, inside an article."""
     blocks, parts, linked, plain, links = [], [], 0, 0, 0
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each surrounds an article
-    frames = bodies = 0
+    stack: list[tuple[str, int, int]] = []  # open elements, with the marked element and the number of articles around each
+    frame = bodies = 0
+    outer, fixed, headers, words, articles = [0], [False], [False], [0], [0]  # by marked element; 0 is the page
 
     def close_block():
         nonlocal parts, linked, plain
         if text := " ".join("".join(parts).split()):
-            blocks.append((text, linked / max(1, linked + plain), frames > 0, bodies > 0))
+            blocks.append((text, linked / max(1, linked + plain), frame, bodies > 0))
+            words[frame] += plain
         parts, linked, plain = [], 0, 0
 
     def take(text):
@@ -114,19 +145,32 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
             continue
         if not found["end"]:
             names = {w for m in NAMES.findall(found["rest"]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-            inside = tag in FRAME_TAGS or tag not in BODY_TAGS | {"body", "html"} and bool(names & FRAME_WORDS) or tag == "header" and not bodies
+            marks = names & FRAME_WORDS if tag not in BODY_TAGS | {"body", "html"} else set()
+            header = not bodies and (tag == "header" or "header" in names) and marks <= {"header"}
+            inside = tag in FRAME_TAGS or header or bool(marks - {"header"})
             if tag in BODY_TAGS or inside or tag not in INLINE and tag not in ("p", "li"):
-                stack.append((tag, inside))
-                frames, bodies = frames + inside, bodies + (tag in BODY_TAGS)
-        elif any(tag == t for t, _ in stack):
+                stack.append((tag, frame, bodies))
+                if inside:
+                    outer.append(frame)
+                    fixed.append(tag in FRAME_TAGS - {"form"})
+                    headers.append(header)
+                    words.append(0)
+                    articles.append(0)
+                    frame = len(outer) - 1
+                elif tag in BODY_TAGS:
+                    articles[frame] += 1
+                    bodies += 1
+                elif tag in HEADINGS and headers[frame]:
+                    frame = outer[frame]
+        elif any(tag == t for t, _, _ in stack):
             while True:
-                last, inside = stack.pop()
-                frames, bodies = frames - inside, bodies - (last in BODY_TAGS)
+                last, frame, bodies = stack.pop()
                 if last == tag:
                     break
     take(page[at:])
     close_block()
-    return blocks
+    opened = opened_frames(outer, fixed, words, articles)
+    return [(text, density, frame not in opened, body) for text, density, frame, body in blocks]
 
 
 def main_text(page: str, tree) -> str:
