@@ -35,6 +35,15 @@ def test_pages_without_an_article_element():
     assert main_text(page, grown_tree(LABELLED)) == f"{long}\n{long} end"
 
 
+def test_short_blocks_of_pages_without_an_article_element():
+    long = " ".join(["word"] * 40)
+    text = ["A title", long, "Why?", long, "One", "Two three", "Four", long, "The end."]
+    page = "<div><a href=a>One</a></div><div>Menu</div><div><a href=b>Two</a></div>" + "".join(f"<p>{x}</p>" for x in text) + "<div><a href=c>More</a></div><div>Contact</div><div><a href=d>Us</a></div>"
+    assert main_text(page, grown_tree(LABELLED)) == "\n".join(text)
+    titled = f'<div class="entry-header"><h1>A title</h1><p>By a writer</p></div><div class="post"><p>{long}</p></div>'
+    assert main_text(titled, grown_tree(LABELLED)) == f"A title\n{long}"
+
+
 def test_tree_fits_its_table():
     assert all(decided(grown_tree(LABELLED), row) == bool(row[-1]) for row in LABELLED)
 

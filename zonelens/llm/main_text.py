@@ -48,11 +48,30 @@ LABELLED = np.array([
     (120, 0.2, 3, 0.0, 5, 1.0, 0, 0, 1), (14, 0.1, 50, 0.0, 40, 0.0, 0, 0, 1), (40, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (20, 0.0, 2, 1.0, 35, 0.0, 0, 0, 1),
     (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (15, 0.9, 3, 1.0, 12, 0.8, 0, 0, 0), (30, 0.7, 10, 1.0, 9, 1.0, 0, 0, 0),
     (2, 1.0, 3, 1.0, 50, 0.0, 0, 0, 0), (1, 1.0, 60, 0.0, 0, 0.0, 0, 0, 0), (2, 1.0, 0, 0.0, 200, 0.0, 0, 0, 0), (3, 0.9, 35, 0.1, 2, 1.0, 0, 0, 0), (12, 1.0, 40, 0.0, 60, 0.0, 0, 0, 0),
+    # short blocks next to text: headings, then short paragraphs, then lines between other short lines
+    (2, 0.0, 1, 1.0, 60, 0.0, 0, 0, 1), (5, 0.0, 2, 1.0, 35, 0.1, 0, 0, 1), (9, 0.0, 12, 1.0, 80, 0.0, 0, 0, 1), (1, 0.0, 0, 0.0, 70, 0.0, 0, 0, 1), (8, 0.0, 0, 0.0, 25, 0.0, 0, 0, 1), (3, 0.0, 2, 0.0, 40, 0.0, 0, 0, 1),
+    (4, 0.0, 70, 0.0, 90, 0.1, 0, 0, 1), (1, 0.0, 40, 0.0, 55, 0.0, 0, 0, 1), (12, 0.1, 30, 0.0, 45, 0.0, 0, 0, 1), (3, 0.0, 50, 0.0, 4, 0.0, 0, 0, 1), (6, 0.0, 45, 0.0, 2, 1.0, 0, 0, 1), (2, 0.0, 35, 0.1, 0, 0.0, 0, 0, 1), (10, 0.0, 20, 0.0, 8, 1.0, 0, 0, 1),
+    (4, 0.0, 3, 0.0, 5, 0.0, 0, 0, 1), (1, 0.0, 2, 0.0, 1, 0.0, 0, 0, 1), (7, 0.0, 6, 0.0, 9, 0.0, 0, 0, 1), (2, 0.0, 9, 0.0, 3, 0.0, 0, 0, 1), (10, 0.0, 1, 0.0, 2, 0.0, 0, 0, 1), (5, 0.0, 12, 0.0, 11, 0.0, 0, 0, 1),
+    # short blocks among links or alone
+    (1, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (1, 0.0, 0, 0.0, 1, 1.0, 0, 0, 0), (7, 0.0, 0, 0.0, 2, 1.0, 0, 0, 0), (2, 0.0, 12, 1.0, 11, 1.0, 0, 0, 0), (9, 0.0, 1, 1.0, 3, 1.0, 0, 0, 0), (3, 0.0, 25, 1.0, 30, 1.0, 0, 0, 0), (4, 0.0, 1, 1.0, 1, 1.0, 0, 0, 0), (8, 0.0, 9, 1.0, 0, 0.0, 0, 0, 0),
+    # links beside or inside text
+    (4, 1.0, 50, 0.0, 45, 0.0, 0, 0, 0), (8, 1.0, 5, 0.0, 6, 0.0, 0, 0, 0), (20, 1.0, 60, 0.0, 3, 1.0, 0, 0, 0), (1, 1.0, 3, 0.0, 4, 0.0, 0, 0, 0), (25, 0.8, 40, 0.0, 50, 0.0, 0, 0, 0), (6, 0.9, 70, 0.0, 2, 0.0, 0, 0, 0),
+    (30, 0.4, 3, 1.0, 4, 1.0, 0, 0, 1), (22, 0.0, 2, 1.0, 2, 1.0, 0, 0, 1), (16, 0.0, 0, 0.0, 1, 1.0, 0, 0, 1),
+    (14, 0.0, 2, 1.0, 2, 1.0, 0, 0, 1), (14, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (20, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (14, 0.0, 2, 1.0, 0, 0.0, 0, 0, 1), (14, 0.0, 0, 0.0, 3, 1.0, 0, 0, 1),
+    (4, 0.0, 2, 1.0, 16, 0.0, 0, 0, 1), (6, 0.0, 3, 1.0, 20, 0.1, 0, 0, 1), (4, 0.0, 0, 0.0, 15, 0.0, 0, 0, 1), (2, 0.0, 0, 0.0, 5, 0.0, 0, 0, 0), (3, 0.0, 3, 1.0, 4, 0.0, 0, 0, 0),
+    # text at the end of a page, and short blocks there
+    (40, 0.0, 3, 1.0, 0, 0.0, 0, 0, 1), (18, 0.2, 1, 1.0, 0, 0.0, 0, 0, 1), (90, 0.1, 12, 1.0, 0, 0.0, 0, 0, 1), (16, 0.0, 40, 0.0, 0, 0.0, 0, 0, 1), (1, 0.0, 60, 0.0, 0, 0.0, 0, 0, 1), (9, 0.0, 25, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 4, 0.0, 0, 0.0, 0, 0, 1), (5, 0.0, 1, 0.0, 0, 0.0, 0, 0, 1),
+    (3, 0.0, 60, 0.0, 2, 1.0, 0, 0, 1), (1, 0.0, 30, 0.1, 4, 1.0, 0, 0, 1), (5, 0.0, 6, 0.0, 2, 1.0, 0, 0, 1), (9, 0.0, 5, 0.0, 1, 1.0, 0, 0, 1), (2, 0.0, 8, 0.0, 3, 1.0, 0, 0, 1),
+    (9, 0.0, 20, 1.0, 25, 1.0, 0, 0, 0), (6, 0.0, 40, 1.0, 3, 1.0, 0, 0, 0),
+    (12, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (12, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0), (2, 0.0, 30, 1.0, 0, 0.0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (5, 0.2, 2, 1.0, 3, 0.5, 0, 0, 0), (3, 0.0, 0, 0.0, 4, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0),
 ])
+# any block is main text in an article and none is in a surrounding element
+_PLAIN = LABELLED[(LABELLED[:, 6] == 0) & (LABELLED[:, 7] == 0), :6]
+LABELLED = np.vstack([LABELLED, *(np.hstack([_PLAIN, np.tile(marks, (len(_PLAIN), 1))]) for marks in ((0, 1, 1), (1, 0, 0), (1, 1, 0)))])
 
 
-def grown_tree(rows: np.ndarray, depth: int = 6):
+def grown_tree(rows: np.ndarray, depth: int = 8):
     """A decision tree as nested (feature, limit, at most, above); a leaf is True or False.
 
     Each node takes the split that leaves the fewest mixed pairs (Gini impurity), halfway between two values.
@@ -102,8 +121,8 @@ def opened_frames(outer: list[int], fixed: list[bool], words: list[int], article
     return opened
 
 
-def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
-    """The page's text blocks in order: text, link density, inside a surrounding element, inside an article."""
+def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
+    """The page's text blocks in order: text, link density, inside a surrounding element, inside an article, and whether that element is a header."""
     blocks, parts, linked, plain, links = [], [], 0, 0, 0
     stack: list[tuple[str, int, int]] = []  # open elements, with the marked element and the number of articles around each
     frame = bodies = 0
@@ -170,14 +189,17 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool]]:
     take(page[at:])
     close_block()
     opened = opened_frames(outer, fixed, words, articles)
-    return [(text, density, frame not in opened, body) for text, density, frame, body in blocks]
+    return [(text, density, frame not in opened, body, headers[frame] and frame not in opened) for text, density, frame, body in blocks]
 
 
 def main_text(page: str, tree) -> str:
     blocks = text_blocks(page)
-    sizes = [(0, 0.0), *((len(text.split()), links) for text, links, _, _ in blocks), (0, 0.0)]
-    return "\n".join(text for k, (text, _, frame, body) in enumerate(blocks)
-                     if decided(tree, (*sizes[k + 1], *sizes[k], *sizes[k + 2], frame, body)))
+    sizes = [(len(text.split()), links) for text, links, *_ in blocks]
+    after = [(0, 0.0)]  # of each block from the last on; a title's next block is the one after its byline
+    for size, (*_, header) in zip(reversed(sizes), reversed(blocks)):
+        after.append(after[-1] if header else size)
+    return "\n".join(text for (text, _, frame, body, _), size, before, then in zip(blocks, sizes, [(0, 0.0), *sizes], reversed(after[:-1]))
+                     if decided(tree, (*size, *before, *then, frame, body)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
