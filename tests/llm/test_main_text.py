@@ -44,6 +44,20 @@ def test_short_blocks_of_pages_without_an_article_element():
     assert main_text(titled, grown_tree(LABELLED)) == f"A title\n{long}"
 
 
+def test_missing_end_tags():
+    tree = grown_tree(LABELLED)
+    pages = {
+        "<html><head><title>T</title><meta charset=utf-8><style>p{}</style><body><article><p>Text</article>": "Text",
+        "<title>T</title><head><link href=x><article><p>Text</article>": "Text",
+        "<div><button>Menu</div><article><p>Text</article><button>Go</button>": "Text",
+        "<div><select><option>A<option>B</div><article><p>Text</article>": "Text",
+        "<button>Menu<article><p>Text</article>": "Text",
+        "<article><p>Some <svg><g><text>no</text></g></svg>text <button><div>no</div></button>here<object><p>no<object>no</object></p></object></article>": "Some text here",
+        "<article><p>Text<script>no<p>no</article>": "Text",
+    }
+    assert {page: main_text(page, tree) for page in pages} == pages
+
+
 def test_tree_fits_its_table():
     assert all(decided(grown_tree(LABELLED), row) == bool(row[-1]) for row in LABELLED)
 

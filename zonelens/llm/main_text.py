@@ -21,7 +21,12 @@ from zonelens.llm.words import slices
 # elements that don't interrupt a line of text
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 # elements whose content is no page text
-HIDDEN = "script style noscript template textarea select button svg math iframe object title head canvas audio video".split()
+HIDDEN = set("noscript template select button svg math object canvas audio video".split())
+# the same, and up to their end tag or the end of the page nothing in them is a tag
+RAW = set("script style textarea title iframe".split())
+# elements that end a hidden element whose own end tag is missing
+FLOW = set("""address article blockquote center dd details div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre
+section table ul""".split())
 # elements, and words in class names or ids, that mark what surrounds an article
 FRAME_TAGS = set("nav footer aside form menu dialog".split())
 FRAME_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer
@@ -101,7 +106,7 @@ def opened_frames(outer: list[int], fixed: list[bool], words: list[int], article
     """The marked elements that hold the page's text instead of surrounding it, such as a form around the whole page.
 
     Lists go by element, and 0 is the page: the marked element around it, whether it always surrounds, its unlinked words
-    and its articles (both without those of marked elements inside).  An element is opened if the text outside is short against its own.
+    and its blocks in articles (both without those of marked elements inside).  An element is opened if the text outside is short against its own.
     """
     all_words, all_articles, inner = words[:], articles[:], [[] for _ in outer]
     for k in range(len(outer) - 1, 0, -1):
@@ -123,25 +128,16 @@ def opened_frames(outer: list[int], fixed: list[bool], words: list[int], article
 
 def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
     """The page's text blocks in order: text, link density, inside a surrounding element, inside an article, and whether that element is a header."""
-    blocks, parts, linked, plain, links = [], [], 0, 0, 0
-    stack: list[tuple[str, int, int]] = []  # open elements, with the marked element and the number of articles around each
-    frame = bodies = 0
-    outer, fixed, headers, words, articles = [0], [False], [False], [0], [0]  # by marked element; 0 is the page
-
-    def close_block():
-        nonlocal parts, linked, plain
-        if text := " ".join("".join(parts).split()):
-            blocks.append((text, linked / max(1, linked + plain), frame, bodies > 0))
-            words[frame] += plain
-        parts, linked, plain = [], 0, 0
+    pieces: list[tuple] = []  # text and whether it is linked, or None, marked element and number of articles at the end of a block
+    # open elements: tag, marked element and number of articles around it; for hidden ones also the number of pieces, links and muted before it
+    stack: list[tuple] = []
+    frame = bodies = links = 0
+    muted = False
+    outer, fixed, headers = [0], [False], [False]  # by marked element; 0 is the page
 
     def take(text):
-        nonlocal linked, plain
-        if text:
-            text = html.unescape(text)
-            parts.append(text)
-            size = len(text.split())
-            linked, plain = (linked + size, plain) if links else (linked, plain + size)
+        if text and not muted:
+            pieces.append((html.unescape(text), links))
 
     at = 0
     while found := TOKENS.search(page, at):
@@ -149,17 +145,24 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
         at, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             continue
-        if tag in HIDDEN:
+        if tag in RAW:
             if not found["end"] and not found["rest"].endswith("/"):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
+        if tag in HIDDEN and not found["end"]:
+            if not found["rest"].endswith("/"):
+                stack.append((tag, frame, bodies, len(pieces), links, muted))
+                muted = True
+            continue
         if tag == "a":
             links = 0 if found["end"] else 1
-        if tag not in INLINE:
-            close_block()
+        if tag in FLOW and not found["end"]:
+            muted = False
+        if tag not in INLINE and tag not in HIDDEN:
+            pieces.append((None, frame, bodies))
         elif tag == "br":
-            parts.append(" ")
+            take(" ")
         if tag in VOID:
             continue
         if not found["end"]:
@@ -173,23 +176,37 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
                     outer.append(frame)
                     fixed.append(tag in FRAME_TAGS - {"form"})
                     headers.append(header)
-                    words.append(0)
-                    articles.append(0)
                     frame = len(outer) - 1
                 elif tag in BODY_TAGS:
-                    articles[frame] += 1
                     bodies += 1
                 elif tag in HEADINGS and headers[frame]:
                     frame = outer[frame]
-        elif any(tag == t for t, _, _ in stack):
+        elif any(tag == t for t, *_ in stack):
             while True:
-                last, frame, bodies = stack.pop()
+                last, frame, bodies, *hidden = stack.pop()
+                if hidden:
+                    start, links, muted = hidden
                 if last == tag:
                     break
+            if tag in HIDDEN:
+                del pieces[start:]
     take(page[at:])
-    close_block()
+    pieces.append((None, frame, bodies))
+
+    words, articles = [0] * len(outer), [0] * len(outer)
+    blocks, parts, sizes = [], [], [0, 0]  # sizes: unlinked and linked words
+    for text, *about in pieces:
+        if text is not None:
+            parts.append(text)
+            sizes[about[0]] += len(text.split())
+            continue
+        if text := " ".join("".join(parts).split()):
+            blocks.append((text, sizes[1] / max(1, sum(sizes)), *about))
+            words[about[0]] += sizes[0]
+            articles[about[0]] += about[1] > 0
+        parts, sizes = [], [0, 0]
     opened = opened_frames(outer, fixed, words, articles)
-    return [(text, density, frame not in opened, body, headers[frame] and frame not in opened) for text, density, frame, body in blocks]
+    return [(text, density, frame not in opened, body > 0, headers[frame] and frame not in opened) for text, density, frame, body in blocks]
 
 
 def main_text(page: str, tree) -> str:
