@@ -16,13 +16,25 @@ def test_round_trip(spark):
         data = (text or "").encode()
         again = i in (8, 9)
         assert found[i] == (len(data), hashlib.sha256(data).hexdigest(), "revisit" if again else "response", 7 if again else None)
-    assert len(found) == len(html)
+    assert len(found) == len(html) + 1 and found[None][0] == 1
     captures = {r.capture_id: r for r in read_captures(spark, write_archives(pages)).collect()}
     assert bytes(captures["<urn:page:5:response>"].response.payload).decode() == odd
     assert captures["<urn:page:5:response>"].request.target_uri == "http://a/5%0D%0AX: y"
     assert archived_pages(pages.limit(0)).count() == 0
 
 
+def test_every_row_is_a_capture(spark):
+    long = "x" * 200
+    rows = [(1, "a", "one"), (1, "b", "two"), (1, "b", "two"), (2, "c", long), (2, "d", long), (3, "e", long), (None, "f", long), (None, "g", "one"), (None, "g", "one")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    expected = [(i, len(text), digest(text), *(("revisit", 3) if text == long and i != 3 else ("response", None))) for i, _, text in rows]
+    assert sorted(map(tuple, archived_pages(pages).collect()), key=str) == sorted(expected, key=str)
+    captures = read_captures(spark, write_archives(pages)).collect()
+    assert sorted(r.response.target_uri for r in captures) == sorted(r.request.target_uri for r in captures) == sorted(url for _, url, _ in rows)
+    assert all(len(r.metadata) == 1 for r in captures)
+
+
 def test_archives_of_others(spark, scratch):
     record = lambda kind, name, more, body: (
         f"WARC/1.0\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <{name}>\r\n{more}Content-Length: {len(body)}\r\n\r\n{body}\r\n\r\n").encode()

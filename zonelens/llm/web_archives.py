@@ -11,7 +11,7 @@ import hashlib
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelens.session import shared_folder
@@ -35,18 +35,25 @@ def _record(kind: str, headers: dict[str, Column], block: Column) -> Column:
 def write_archives(pages: DataFrame) -> str:
     """Write every page as request, response and metadata records; returns the new folder in the shared folder.
 
-    Of pages with equal payloads of at least LEAST_REVISIT bytes, the one with the smallest page_id is stored and the others
-    are revisits of it.  Null html is an empty payload; rows with a null page_id are left out.
+    Every row is a capture of its own; those without a page_id of their own are told apart by a random part in their record ids.
+    Of pages with equal payloads of at least LEAST_REVISIT bytes, the one with the smallest page_id that no other row has is
+    stored and the others are revisits of it.  Null html is an empty payload.
     """
     html = F.coalesce("html", F.lit(""))
-    rows = pages.where("page_id is not null").select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html.alias("html"))
     sized = rows.withColumns({"digest": F.sha2(F.col("html").cast("binary"), 256), "size": F.octet_length("html")})
-    seen = sized.where(F.col("size") >= LEAST_REVISIT).select("page_id", "digest")
-    stored_once = seen.groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last")).where("first != last")
-    revisits = seen.join(stored_once, "digest").where("page_id != first").select("page_id", "first").distinct()
-    sized = sized.join(revisits, "page_id", "left")
-
-    name = lambda kind, page="page_id": F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(f":{kind}>"))
+    seen = sized.groupBy("page_id", "digest", "size").agg(F.count("*").alias("n"))
+    same_page = Window.partitionBy("page_id", F.when(F.col("page_id").isNull(), F.col("digest")))  # null ids needn't be counted together
+    seen = seen.withColumn("shared", F.col("page_id").isNull() | (F.sum("n").over(same_page) > 1))
+    stored_once = (seen.where(F.col("size") >= LEAST_REVISIT).groupBy("digest")
+                   .agg(F.min(F.when(~F.col("shared"), F.col("page_id"))).alias("first"), F.sum("n").alias("n")).where("first is not null and n > 1"))
+    first = F.when(~F.col("page_id").eqNullSafe(F.col("first")), F.col("first"))
+    noted = (seen.join(stored_once.drop("n"), "digest", "left")
+             .select(F.col("page_id").alias("noted_id"), F.col("digest").alias("noted_digest"), "shared", first.alias("first")).where("shared or first is not null"))
+    sized = sized.join(noted, F.col("page_id").eqNullSafe(F.col("noted_id")) & (F.col("digest") == F.col("noted_digest")), "left")
+    sized = sized.withColumn("own", F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("none")), F.when(F.col("shared"), F.concat(F.lit(":"), F.uuid())).otherwise("")))
+
+    name = lambda kind, page="own": F.concat(F.lit("<urn:page:"), F.col(page).cast("string"), F.lit(f":{kind}>"))
     common = {"WARC-Target-URI": F.col("url")}
     about = common | {"WARC-Concurrent-To": name("response")}
     digest = {"WARC-Record-ID": name("response"), "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest")}
@@ -56,7 +63,8 @@ def write_archives(pages: DataFrame) -> str:
     profile = {"WARC-Profile": F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), "WARC-Refers-To": name("response", "first")}
     revisit = _record("revisit", common | digest | profile | kind, http)
     request = _record("request", about | {"WARC-Record-ID": name("request"), "Content-Type": F.lit("application/http;msgtype=request")}, F.lit("GET / HTTP/1.1\r\n\r\n"))
-    fields = F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\npayload-length: "), F.col("size").cast("string"), F.lit("\r\n"))
+    page_id = F.coalesce(F.concat(F.lit("page-id: "), F.col("page_id").cast("string"), F.lit("\r\n")), F.lit(""))
+    fields = F.concat(page_id, F.lit("payload-length: "), F.col("size").cast("string"), F.lit("\r\n"))
     metadata = _record("metadata", about | {"WARC-Record-ID": name("metadata"), "Content-Type": F.lit("application/warc-fields")}, fields)
     records = sized.select(F.explode(F.array(request, F.when(F.col("first").isNull(), response).otherwise(revisit), metadata)).alias("value"))
 
@@ -130,8 +138,8 @@ def archived_pages(pages: DataFrame) -> DataFrame:
     """
     captures = read_captures(pages.sparkSession, write_archives(pages), payloads=False)
     number = lambda name: F.regexp_extract(name, r"^<urn:page:(-?\d+):", 1).cast("long")
-    noted = F.element_at(F.get("metadata", F.lit(0)).fields, "payload-length").cast("long")
+    noted = lambda field: F.element_at(F.get("metadata", F.lit(0)).fields, field).cast("long")
     return captures.select(
-        number("capture_id").alias("page_id"), F.coalesce("response.payload_bytes", noted).alias("payload_bytes"),
+        noted("page-id").alias("page_id"), F.coalesce("response.payload_bytes", noted("payload-length")).alias("payload_bytes"),
         F.regexp_replace("response.payload_digest", "^sha256:", "").alias("payload_digest"),
         F.col("response.record_type").alias("record_type"), number("response.refers_to").alias("refers_to"))
