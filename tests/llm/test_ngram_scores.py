@@ -40,5 +40,14 @@ def test_word_order_helps_on_held_out_text(documents):
     assert rows[0] > 0.5 * rows[1]
 
 
+def test_weights_are_learned_on_few_documents(documents):
+    texts = ["a b c d " * 50, "b c d a " * 40, "c d a b " * 30]
+    rows = score_documents(documents(texts + ["a b c d " * 20, "d " * 500]), F.col("doc_id") > 2).collect()
+    score = {r.doc_id: r.score / r.n_tokens for r in rows}
+    assert all(score[i] > -0.1 for i in range(4))  # equal weights would give less than -0.3
+    train = score_documents(documents(texts), F.lit(False)).collect()
+    assert all(math.isclose(r.score / r.n_tokens, score[r.doc_id], rel_tol=1e-9) for r in train)  # held-out texts teach nothing
+
+
 def test_empty_table(documents):
     assert score_documents(documents([]), F.lit(False)).count() == 0

@@ -2,8 +2,7 @@
 
 The probability of a word is a mixture of its maximum-likelihood estimate after the previous word, its share of
 all words, and a uniform share.  The mixture weights depend on how often the previous word was seen.
-Expectation-maximisation finds them on one in ``TUNING_SHARE`` training documents, each with its own counts
-deleted from the totals.
+Expectation-maximisation finds them on all training documents, each with its own counts deleted from the totals.
 
 Counts exceed any machine's memory, so no task ever holds the model.  Documents are dealt into chunks of
 about ``CHUNK_BYTES`` of text.  A chunk sends its distinct n-grams, as sorted 64-bit hashes, to the buckets that own
@@ -21,7 +20,6 @@ from zonelens.llm.words import mixed, slices, words_of
 from zonelens.session import stored
 
 CHUNK_BYTES = 8 << 20
-TUNING_SHARE = 16
 FREQUENCY_CLASSES = 40  # class of a context: the number of binary digits of its count
 GRID = 20  # steps per power of ten at which probabilities are told apart when weights are learned
 STEPS = 60
@@ -103,7 +101,7 @@ def _frequency_class(count: np.ndarray) -> np.ndarray:
 
 
 def _estimates(chunk: _Chunk, answers: pa.Table, tokens: int):
-    """Rows (frequency class, steps of the pair estimate and of the word estimate, tokens) of a tuning chunk."""
+    """Rows (frequency class, steps of the pair estimate and of the word estimate, tokens) of a chunk's training documents."""
     totals = _totals(answers)
     pair, word, before = (totals[x] - chunk.own_counts(x) for x in (chunk.pair, chunk.word, chunk.before))
     rest = np.maximum(tokens - np.repeat(chunk.length, chunk.length), 1)
@@ -111,8 +109,11 @@ def _estimates(chunk: _Chunk, answers: pa.Table, tokens: int):
     for part, whole in ((pair, before), (word, rest)):
         share = np.maximum(part, 0) / np.maximum(whole, 1)
         steps.append(np.where(share > 0, np.rint(-np.log10(np.where(share > 0, np.minimum(share, 1), 1)) * GRID), -1).astype(np.int64))
-    rows, count = np.unique(np.stack([_frequency_class(np.maximum(before, 0)), *steps]), axis=1, return_counts=True)
-    return pa.table({"class": rows[0].astype(np.int64), "pair": rows[1], "word": rows[2], "n": count})
+    learned = np.repeat(~chunk.held_out, chunk.length)
+    # as one number, which sorts faster than rows; steps are from -1 to below 20 * GRID
+    joined = (_frequency_class(np.maximum(before, 0)).astype(np.int64) << 20) + (steps[0] + 1 << 10) + steps[1] + 1
+    rows, count = np.unique(joined[learned], return_counts=True)
+    return pa.table({"class": rows >> 20, "pair": (rows >> 10 & 1023) - 1, "word": (rows & 1023) - 1, "n": count})
 
 
 def learned_weights(events: np.ndarray, kinds: int) -> np.ndarray:
@@ -160,19 +161,17 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     chunks = size // CHUNK_BYTES + 1
     deal = F.xxhash64("doc_id", F.xxhash64("text"))
-    tuning = ~F.col("held_out") & (F.pmod(deal, F.lit(TUNING_SHARE)) == 0)
-    part = F.pmod(F.shiftright(deal, 8), F.when(tuning, chunks // TUNING_SHARE + 1).otherwise(chunks))
-    rows = rows.withColumn("chunk", F.when(tuning, -1 - part).otherwise(part))
+    rows = rows.withColumn("chunk", F.pmod(F.shiftright(deal, 8), F.lit(chunks)))
 
     asked = rows.groupBy("chunk").applyInArrow(_questions(chunks), "chunk long, bucket long, codes binary, counts binary")
     answers = stored(asked.groupBy("bucket").applyInArrow(_answer, "chunk long, bucket long, totals binary, tokens long, kinds long"), "ngram-totals")
     tokens, kinds = (x or 0 for x in answers.agg(F.sum("tokens"), F.sum("kinds")).first())
 
-    both = lambda which: rows.where(which).groupBy("chunk").cogroup(answers.select("chunk", "bucket", "totals").where(which).groupBy("chunk"))
-    events = both("chunk < 0").applyInArrow(
+    both = lambda: rows.groupBy("chunk").cogroup(answers.select("chunk", "bucket", "totals").groupBy("chunk"))
+    events = both().applyInArrow(
         lambda d, a: _estimates(_Chunk(d), a, tokens), "class long, pair long, word long, n long")
     events = events.groupBy("class", "pair", "word").agg(F.sum("n").alias("n")).toPandas().to_numpy().reshape(-1, 4)
     weights = learned_weights(events.astype(np.int64), kinds)
-    return both("true").applyInArrow(
+    return both().applyInArrow(
         lambda d, a: _scored(_Chunk(d), a, tokens, kinds, weights),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
