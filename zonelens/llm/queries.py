@@ -7,7 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelens.llm import decontaminate, languages, main_text, mixing, neardup, ngram_scores, site_quality, token_counts, vector_search, web_archives
+from zonelens.llm import (
+    decontaminate, filter_audit, languages, main_text, mixing, neardup, ngram_scores, packing, ranked_search, site_quality, token_counts,
+    vector_search, web_archives,
+)
 
 GOOD_LABEL = "quality = 1 and coalesce(toxic, 0) = 0"  # worth learning from: well written and not abusive
 
@@ -71,3 +74,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document; a quarter of them is held out of training."""
     return languages.predict_languages(table(spark, folder, "documents"), _fold(4, 2))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their terms."""
+    return ranked_search.best_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in training sequences of 2048 tokens."""
+    return packing.pack_documents(table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five document filters removes in every order, per language."""
+    return filter_audit.audit_filters(table(spark, folder, "documents"), table(spark, folder, "labels"))

@@ -79,13 +79,13 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     yield batch.slice(start)
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of every text, in order."""
+def words_of(texts: pa.Array, separators: np.ndarray = _SPACE) -> Words:
+    """The words of every text, in order; ``separators`` marks the byte values that no word holds."""
     data, offsets = text_buffer(texts)
     n = len(data)
     if not n:
         return Words(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     before, after = np.empty(n + 1, bool), np.empty(n + 1, bool)
     before[0], before[1:] = False, inside
     after[:n], after[n] = inside, False
