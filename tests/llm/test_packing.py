@@ -16,7 +16,7 @@ def vocabulary():
 
 
 ODD = ["", None, " \n\t ", "it's DON'T  we’ll", "é ́x  y z\u0085w\x1cq", "<|endoftext|> a<|startoftext|>b <|endof text|>",
-       "ΟΔΟΣ ΣΑΣ", "1234 5a6", "x" * 5000, "日本語 テキスト", "a " * 3000, "😀👍🏽 ok", "İstanbul ﬁn", "\x00 a\x0bb\x0cc"]
+       "ΟΔΟΣ ΣΑΣ", "1234 5a6", "x" * 5000, "日本語 テキスト", "a " * 3000, "😀👍🏽 ok", "İstanbul ﬁn", "\x00 a\x0bb\x0cc", "straße ŉa ǆ ªº ĸ café. naïve!! (über) x’s end..."]
 
 
 def test_ids_equal_those_of_whole_texts(vocabulary):
@@ -24,7 +24,7 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
     with open(vocabulary, encoding="utf-8") as file:
         words = WordIds(file.read())
     rng = random.Random(5)
-    letters = "ab'sT é́\n\t<|>1Σ​ \x1f"
+    letters = "ŉßéÀ.!&ab'sT é́\n\t<|>1Σ​ \x1f"
     for text in [t or "" for t in ODD] + ["".join(rng.choices(letters, k=rng.randrange(60))) for _ in range(2000)]:
         assert np.frombuffer(words.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,39 +19,58 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from zonelens.llm.token_counts import byte_letters
 from zonelens.llm.words import slices
 from zonelens.session import stored
 
-SPACES = re.compile(r"[ \t\r\n]+")
-KNOWN_WORDS = 400_000  # words whose ids a task remembers; it starts afresh beyond that
-LONG_WORD = 64  # characters; longer words are not remembered
-WORD_BATCH = 50_000
+SIGNS = re.compile(rb"(?<=[a-z0-9])([!-/:-@\[-`{-~]+)(?=\s|\Z)")  # signs that end a word are split from it by the vocabulary too
+LATIN = "\u024f"
+KNOWN_WORDS = 500_000  # words whose ids a task remembers; it starts afresh beyond that
+LONG_WORD = 64  # bytes; longer words are not remembered
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class WordIds:
-    """Token ids of whole texts as little-endian 32-bit words, from a vocabulary that never joins across white space."""
+    """Token ids of whole texts as little-endian 32-bit numbers, from a lower-case vocabulary that never joins across white space.
+
+    Each different word is tokenized once.  ASCII letters are lowered before the words are told apart, unless the text
+    holds the beginning of a special token, where case counts.
+    """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.known: dict[bytes, bytes] = {}
+        self.letters = dict(enumerate(byte_letters()))
+
+    def _learn(self, words: list[bytes]) -> None:
+        simple, other, ids = [], [], []
+        for word in words:
+            text = word.decode()
+            # lower-case Latin letters stay one piece, whose bytes the model knows by their letters
+            if text.isalpha() and max(text) <= LATIN and text.islower():
+                simple.append(word)
+                ids.append([token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))])
+            else:
+                other.append(word)
+        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)]
+        flat, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
+        for word, each in zip(simple + other, ids):
+            self.known[word] = flat[at : at + 4 * len(each)]
+            at += 4 * len(each)
 
     def of(self, text: str) -> bytes:
-        words = SPACES.split(text)
+        data = text.encode()
+        words = data.split() if b"<|" in data else SIGNS.sub(rb" \1", data.lower()).split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in set(words) if w not in self.known]
-        once = {}
-        for at in range(0, len(new), WORD_BATCH):
-            part = new[at : at + WORD_BATCH]
-            for word, ids in zip(part, self._ids(part)):
-                (self.known if len(word) <= LONG_WORD else once)[word] = ids
-        known = {**self.known, **once} if once else self.known
-        return b"".join(map(known.__getitem__, words))
+        if new := [w for w in set(words) if w not in self.known]:
+            self._learn(new)
+        ids = b"".join(map(self.known.__getitem__, words))
+        for word in new:
+            if len(word) > LONG_WORD:
+                del self.known[word]
+        return ids
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end: int) -> DataFrame:
