@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ["incident_reports", "zone_features", "zone_population", "zone_list", "traffic_calendar", "category_rules"]
+TABLES = ["incident_reports", "zone_features", "zone_population", "zone_list", "traffic_calendar", "category_rules", "road_segments",
+          "zone_population_yearly"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

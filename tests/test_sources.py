@@ -112,6 +112,7 @@ def test_linked_views_filter_each_other_only(spark):
         [("A", 1, dt.date(2024, 1, 4), 2), ("A", 2, dt.date(2024, 1, 11), 0), ("B", 1, dt.date(2024, 1, 4), 1),
          ("B", 2, dt.date(2024, 1, 11), 3)], "community string, week_index int, week_start date, accident_count bigint")
     feats = features(spark, [("A", "1", "Polygon", [square(0, 0, 1, 1)]), ("B", "1", "Polygon", [square(1, 0, 2, 1)])])
-    views = V.space_time_views(panel, feats, zones={"A"}, weeks={dt.date(2024, 1, 11)})
-    assert sorted((r["community"], r["total"]) for r in views["map"].collect()) == [("A", 0), ("B", 3)]
-    assert [(r["week_start"], r["accident_count"]) for r in views["trend"].collect()] == [(dt.date(2024, 1, 4), 2)]
+    views = V.space_time_views(panel, feats, zones={"A"}, bounds=(dt.date(2024, 1, 11), dt.date(2024, 1, 11)))
+    assert sorted((r.community, r.accident_count, r.geometry_type) for r in views.where("view = 'map' and week_start is null").collect()) == [("A", 0, "Polygon"), ("B", 3, "Polygon")]
+    assert [tuple(r) for r in views.where("view = 'trend'").collect()] == [("trend", None, None, dt.date(2024, 1, 4), 2, None, None)]
+    assert V.space_time_views(panel, feats).groupBy("view").agg({"accident_count": "sum"}).collect() == [("map", 6), ("trend", 6)]

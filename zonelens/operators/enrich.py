@@ -7,12 +7,13 @@ because every dimension is first reduced to one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.functions import geometry as G
 from zonelens.functions.numeric import population_density, ratio
 from zonelens.functions.text import collapsed_key, normalize_key, strip_space
+from zonelens.functions.timeparts import parse_time_flexible
 from zonelens.operators.spatial import UNSPECIFIED
 
 NAME_KEY = "CNAME_E"
@@ -219,3 +220,21 @@ def mercator_bounds(features: DataFrame) -> DataFrame:
         G.mercator_x("min_lon").alias("min_x"), G.mercator_y("min_lat").alias("min_y"),
         G.mercator_x("max_lon").alias("max_x"), G.mercator_y("max_lat").alias("max_y"),
     )
+
+
+def per_capita_trend(zoned: DataFrame, population: DataFrame, zone: str = "community") -> DataFrame:
+    """Yearly incidents per thousand residents of each zone, and the change from the year before.
+
+    Rates are scaled to 365 days by the year's dates with any incident in any zone, so partly covered years compare.  The
+    population is that of the one row with the zone's name (white space around it and case don't count) in that
+    year; several or none give no rate.  Incidents without a readable time and those outside all zones are left out.
+    """
+    date = F.to_date(parse_time_flexible("acci_time"))
+    daily = zoned.select(zone, date.alias("date")).where("date is not null").groupBy(zone, "date").agg(F.count("*").alias("n")).withColumn("year", F.year("date"))
+    days = daily.groupBy("year").agg(F.count_distinct("date").alias("observed_days"))
+    yearly = daily.where(F.col(zone) != UNSPECIFIED).groupBy(zone, "year").agg(F.sum("n").alias("incidents"))
+    residents = population.groupBy(normalize_key("name").alias("_key"), "year").agg(F.when(F.count("*") == 1, F.max("population")).alias("population"))
+    rates = yearly.join(days, "year").withColumn("_key", normalize_key(zone)).join(residents, ["_key", "year"], "left").withColumn(
+        "per_thousand", ratio(F.col("incidents") * 1000, "population") * 365 / F.col("observed_days"))
+    before = F.max("per_thousand").over(Window.partitionBy(zone).orderBy("year").rangeBetween(-1, -1))
+    return rates.select(zone, "year", "incidents", "observed_days", "population", "per_thousand", (F.try_divide("per_thousand", before) - 1).alias("change"))

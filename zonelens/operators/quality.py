@@ -71,7 +71,7 @@ def duplicate_audit(reports: DataFrame) -> DataFrame:
     )
 
 
-def _version_key():
+def version_key():
     """Order of versions of one report: later arrival, then the tie-break columns; null lowest."""
     return F.struct("received_at", "source_file", "acci_time", "acci_name", "category", "acci_x", "acci_y")
 
@@ -82,7 +82,7 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     ``max`` over the version struct is associative and commutative, so merging
     batches in any split or order gives the one-pass result.
     """
-    keyed = reports.where(F.col("acci_id").isNotNull()).select("acci_id", _version_key().alias("_k"), F.lit(1).alias("_v"))
+    keyed = reports.where(F.col("acci_id").isNotNull()).select("acci_id", version_key().alias("_k"), F.lit(1).alias("_v"))
     return merge_versions(keyed)
 
 
@@ -112,7 +112,7 @@ def current_reports(spark, table_root: str) -> DataFrame:
     """The current-reports table as last committed; merges the parts that batches have appended."""
     from zonelens.sources.committed import committed_paths
     parts = spark.read.parquet(*committed_paths(spark, table_root))
-    return merge_versions(parts.select("acci_id", _version_key().alias("_k"), F.col("versions").alias("_v")))
+    return merge_versions(parts.select("acci_id", version_key().alias("_k"), F.col("versions").alias("_v")))
 
 
 def normalized_names(reports: DataFrame, name_col: str = "acci_name") -> DataFrame:

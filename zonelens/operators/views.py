@@ -94,9 +94,16 @@ def weekly_trend(panel: DataFrame, zones=None, zone: str = "community") -> DataF
     return drop_empty_periods(sums)
 
 
-def space_time_views(panel: DataFrame, features: DataFrame, zones=None, weeks=None) -> dict[str, DataFrame]:
-    """The linked map and trend: each is filtered only by the other's selection."""
-    return {"map": zone_map_totals(panel, features, weeks), "trend": weekly_trend(panel, zones)}
+def space_time_views(panel: DataFrame, features: DataFrame, zones=None, bounds=None) -> DataFrame:
+    """The linked map and trend as one table with a ``view`` column.
+
+    ``map`` has each zone's total over the weeks within ``bounds`` beside its polygon; ``trend`` has the selected zones' incidents per
+    week, without empty weeks.  Each view obeys only the other's selection, and an empty selection keeps everything.
+    """
+    places = zone_map_totals(panel, features, bounds=bounds).select(
+        F.lit("map").alias("view"), "feature_pos", "community", F.lit(None).cast("date").alias("week_start"),
+        F.col("total").alias("accident_count"), "geometry_type", "coordinates")
+    return places.unionByName(weekly_trend(panel, zones).withColumn("view", F.lit("trend")), allowMissingColumns=True)
 
 
 def time_of_day_views(rows: DataFrame, categories=None, hours=None) -> DataFrame:

@@ -6,13 +6,14 @@ folder (``spark.checkpoint.dir``), in a sub-folder keyed by the input folder.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonelens.functions.timeparts import parse_time_flexible, time_form
-from zonelens.operators import clusters, enrich, insights, learn, panel, profiles, quality, sketches, spatial, views
+from zonelens.operators import clusters, enrich, history, insights, learn, nearby, panel, profiles, quality, roads, sketches, spatial, views
 from zonelens.operators.spatial import ZoneIndex
 from zonelens.plans import jobs
 from zonelens.session import balanced, input_version, output_folder, stored
@@ -88,6 +89,14 @@ def hot_cell_clusters(spark, d):
     return clusters.hot_cell_clusters(_reports(spark, d))
 
 
+def road_segment_hotspots(spark, d):
+    return roads.segment_hotspots(_reports(spark, d), read_table(spark, d, "road_segments"))
+
+
+def secondary_incidents(spark, d):
+    return nearby.secondary_incidents(quality.latest_reports(_reports(spark, d)))
+
+
 # The weekly panel and what is derived from it
 
 def weekly_zone_panel(spark, d):
@@ -309,6 +318,16 @@ def density_views(spark, d):
     return views.density_views(_zoned(spark, d), _population(spark, d), ["Major"])
 
 
+def space_time_views(spark, d):
+    """Linked views with half a year of weeks selected on one side and three zones on the other."""
+    return views.space_time_views(_panel(spark, d), _features(spark, d), ["DUNE 1", "CAFÉ ROW", spatial.UNSPECIFIED],
+                                  (dt.date(2024, 3, 7), dt.date(2024, 8, 29)))
+
+
+def zone_per_capita_trend(spark, d):
+    return enrich.per_capita_trend(_zoned(spark, d), read_table(spark, d, "zone_population_yearly"))
+
+
 def zone_category_trend(spark, d):
     return insights.zone_category_trend(_zoned(spark, d), START, END)
 
@@ -357,6 +376,10 @@ def latest_incident_reports(spark, d):
     return quality.upsert_current_reports(_reports(spark, d), output_folder(spark, d, "current_reports"), "whole table")
 
 
+def weekly_reporting_completeness(spark, d):
+    return history.reporting_completeness(_reports(spark, d))
+
+
 def normalized_incident_names(spark, d):
     return quality.normalized_names(_reports(spark, d))
 

@@ -58,6 +58,22 @@ CATEGORY_RULES = T.StructType([
     T.StructField("label", T.StringType()),
 ])
 
+POINT = T.StructType([T.StructField("lon", T.DoubleType()), T.StructField("lat", T.DoubleType())])
+
+ROAD_SEGMENTS = T.StructType([
+    T.StructField("segment_id", T.LongType()),
+    T.StructField("road_name", T.StringType()),
+    T.StructField("road_class", T.StringType()),
+    T.StructField("length_m", T.LongType()),
+    T.StructField("path", T.ArrayType(POINT)),
+])
+
+ZONE_POPULATION_YEARLY = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("year", T.IntegerType()),
+    T.StructField("population", T.LongType()),
+])
+
 SCHEMAS = {
     "incident_reports": INCIDENT_REPORTS,
     "zone_features": ZONE_FEATURES,
@@ -65,6 +81,8 @@ SCHEMAS = {
     "zone_list": ZONE_LIST,
     "traffic_calendar": TRAFFIC_CALENDAR,
     "category_rules": CATEGORY_RULES,
+    "road_segments": ROAD_SEGMENTS,
+    "zone_population_yearly": ZONE_POPULATION_YEARLY,
 }
 
 
