@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonelens.functions.numeric import ratio
-from zonelens.functions.timeparts import as_date, parse_time_flexible, week_index
-from zonelens.operators.panel import STUDY_END, STUDY_START, in_study, week_calendar
-from zonelens.operators.quality import version_key
+from zonelens.functions.timeparts import as_date, parse_time_flexible, week_index, week_start
+from zonelens.operators.panel import STUDY_END, STUDY_START, in_study, week_calendar, weekly_counts
+from zonelens.operators.quality import latest_reports, merged_parts, version_key
+from zonelens.operators.spatial import assign_zones
+from zonelens.session import stored
+from zonelens.sources.committed import append, commit_notes, committed_paths, latest_commit, publish
 
 
 def reporting_completeness(reports: DataFrame, start=STUDY_START, end=STUDY_END, weeks_later: int = 8) -> DataFrame:
@@ -37,3 +42,44 @@ def reporting_completeness(reports: DataFrame, start=STUDY_START, end=STUDY_END,
     counts = grid.join(known, ["week_index", "weeks_later"], "left").join(final, "week_index", "left").fillna(0, ["known_count", "final_count"])
     as_of = F.date_add(F.lit(as_date(start)), 7 * (F.col("week_index") + F.col("weeks_later") - 1)).cast("timestamp_ntz")
     return counts.select("week_index", "weeks_later", as_of.alias("as_of"), "known_count", "final_count", ratio("known_count", "final_count").alias("completeness"))
+
+
+def deliver_reports(batch: DataFrame, root: str, batch_id: str) -> None:
+    """Add a batch of delivered rows to the reports behind the panel at ``root``; one delivered before changes nothing."""
+    if batch_id not in commit_notes(batch.sparkSession, f"{root}/reports"):
+        append(latest_reports(batch), f"{root}/reports", note=batch_id)
+
+
+def refresh_panel(spark: SparkSession, root: str, zones, start=STUDY_START, end=STUDY_END) -> DataFrame:
+    """Bring the panel at ``root`` up to date with all deliveries and return its cells above 0.
+
+    The panel names the parts of the reports that it covers.  Only ids in later parts are looked at: their earlier version leaves
+    its zone and week, and the current one enters its own.  So neither the order nor the batches of the deliveries matter,
+    and a run that stopped half-way is done again.
+    """
+    last = latest_commit(spark, f"{root}/panel")
+    parts, covered = committed_paths(spark, f"{root}/reports"), json.loads(last.note) if last else []
+    new = [p for p in parts if p not in covered]
+    if new:
+        arrived = stored(merged_parts(spark, new), "arrived")
+        now, left = arrived, None
+        if covered:
+            before = stored(merged_parts(spark, covered).join(arrived.select("acci_id"), "acci_id", "left_semi"), "before")
+            both = before.union(arrived.select(before.columns))
+            now, left = latest_reports(both), before
+        changed = weekly_counts(assign_zones(now, zones), start=start, end=end)
+        if covered:
+            gone = weekly_counts(assign_zones(left, zones), start=start, end=end)
+            changed = changed.union(gone.withColumn("accident_count", -F.col("accident_count"))).union(spark.read.parquet(last.folder))
+        panel = changed.groupBy("community", "week_index").agg(F.sum("accident_count").alias("accident_count")).where("accident_count > 0")
+        publish(panel, f"{root}/panel", note=json.dumps(parts))
+    return spark.read.parquet(latest_commit(spark, f"{root}/panel").folder)
+
+
+def panel_changes(published: DataFrame, revised: DataFrame, start=STUDY_START) -> DataFrame:
+    """The zone-weeks whose count differs between two panels; a cell that one lacks counts 0 there."""
+    keys = ["community", "week_index"]
+    both = published.withColumnRenamed("accident_count", "published_count").join(
+        revised.withColumnRenamed("accident_count", "revised_count"), keys, "full").fillna(0, ["published_count", "revised_count"])
+    return both.where("published_count != revised_count").select(
+        *keys, week_start("week_index", as_date(start)).alias("week_start"), "published_count", "revised_count")

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from zonelens.functions.text import name_key
+from zonelens.functions.text import name_key, strip_space
 from zonelens.functions.timeparts import micros_between, month_of, parse_time_flexible, parse_time_strict
 
 REPORT_COLUMNS = ["acci_id", "acci_time", "acci_name", "acci_x", "acci_y", "category", "received_at", "source_file"]
@@ -111,7 +111,12 @@ def upsert_current_reports(batch: DataFrame, table_root: str, batch_id: str) ->
 def current_reports(spark, table_root: str) -> DataFrame:
     """The current-reports table as last committed; merges the parts that batches have appended."""
     from zonelens.sources.committed import committed_paths
-    parts = spark.read.parquet(*committed_paths(spark, table_root))
+    return merged_parts(spark, committed_paths(spark, table_root))
+
+
+def merged_parts(spark, paths: list[str]) -> DataFrame:
+    """One current row per report id from stored parts that each have one."""
+    parts = spark.read.parquet(*paths)
     return merge_versions(parts.select("acci_id", version_key().alias("_k"), F.col("versions").alias("_v")))
 
 
@@ -233,3 +238,23 @@ def event_uplift(reports: DataFrame, calendar: DataFrame) -> DataFrame:
         *keys, F.col("n").alias("incidents"), F.try_divide("n", "hours").alias("incidents_per_hour"),
         F.col("base_n").alias("baseline_incidents"), F.try_divide("base_n", "base_hours").alias("baseline_per_hour"))
     return rates.withColumn("uplift", F.try_divide("incidents_per_hour", "baseline_per_hour"))
+
+
+def text_profile(rows: DataFrame) -> DataFrame:
+    """Faults that show before any value is parsed, per column of a table of text columns.
+
+    Returns column_pos (from 0), column_name, rows, missing (null), blank (empty or white space only), padded (other values with
+    white space around them), distinct_values and numeric (decimal numbers).  Values are counted once each before they are
+    looked at, all columns in one pass.
+    """
+    names = rows.columns
+    cells = F.explode(F.array(*(F.struct(F.lit(i).alias("column_pos"), F.col(f"`{c}`").alias("value")) for i, c in enumerate(names))))
+    values = rows.select(cells.alias("cell")).select("cell.*").groupBy("column_pos", "value").agg(F.count("*").alias("n"))
+    bare = strip_space("value")
+    tests = {"missing": F.col("value").isNull(), "blank": bare == "", "padded": (bare != "") & (bare != F.col("value")),
+             "numeric": F.col("value").rlike(r"^[+-]?\d+(\.\d+)?([eE][+-]?\d+)?\z")}
+    counts = values.groupBy("column_pos").agg(F.sum("n").alias("rows"), F.count("value").alias("distinct_values"),
+                                              *(F.sum(F.when(t, F.col("n")).otherwise(0)).alias(c) for c, t in tests.items()))
+    columns = rows.sparkSession.createDataFrame(list(enumerate(names)), "column_pos int, column_name string")
+    measures = ["rows", "missing", "blank", "padded", "distinct_values", "numeric"]
+    return columns.join(counts, "column_pos", "left").fillna(0, measures).select("column_pos", "column_name", *measures)

@@ -8,18 +8,22 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonelens.functions.timeparts import parse_time_flexible, time_form
-from zonelens.operators import clusters, enrich, history, insights, learn, nearby, panel, profiles, quality, roads, sketches, spatial, views
+from zonelens.functions.timeparts import parse_time_flexible, time_form, week_count
+from zonelens.operators import (
+    clusters, enrich, history, insights, learn, nearby, neighbours, outbreaks, panel, profiles, quality, roads, shifts, sketches, spatial, views,
+)
 from zonelens.operators.spatial import ZoneIndex
 from zonelens.plans import jobs
 from zonelens.session import balanced, input_version, output_folder, stored
 from zonelens.sources.tables import read_table, read_report_stream
 
 START, END = panel.STUDY_START, panel.STUDY_END
+PUBLISHED = dt.datetime(2024, 9, 19)  # the published panel knows the reports received before
 HOURS = (7, 9)  # hour-of-day selection of the category views, inclusive
 
 
@@ -97,6 +101,15 @@ def secondary_incidents(spark, d):
     return nearby.secondary_incidents(quality.latest_reports(_reports(spark, d)))
 
 
+def neighbouring_zone_clusters(spark, d):
+    return neighbours.zone_clusters(_reports(spark, d), _features(spark, d))
+
+
+def space_time_outbreaks(spark, d):
+    current = panel.with_week(quality.latest_reports(_reports(spark, d)), START).where(panel.in_study(START, END))
+    return outbreaks.outbreaks(current, last_week=week_count(START, END))
+
+
 # The weekly panel and what is derived from it
 
 def weekly_zone_panel(spark, d):
@@ -162,8 +175,11 @@ def coverage_gaps(spark, d):
     return insights.coverage_gaps(_totals(spark, d))
 
 
+def zone_level_shifts(spark, d):
+    return shifts.level_shifts(_panel(spark, d))
+
+
 def weekly_count_forecast(spark, d):
-    from zonelens.functions.timeparts import week_count
     return learn.forecast_weekly(_panel(spark, d), horizon=4, last_week=week_count(START, END), study_start=START)
 
 
@@ -380,6 +396,17 @@ def weekly_reporting_completeness(spark, d):
     return history.reporting_completeness(_reports(spark, d))
 
 
+def revise_published_panel(spark, d):
+    """The panel as published with the reports until 18 September 2024, then revised by the later deliveries."""
+    out, reports, later = output_folder(spark, d, "revised_panel", uuid.uuid4().hex), _reports(spark, d), F.col("received_at") >= F.lit(PUBLISHED)
+    history.deliver_reports(reports.where(~later), out, "published")
+    published = history.refresh_panel(spark, out, _index(spark, d))
+    for _ in range(2):  # a repeated delivery has no effect
+        history.deliver_reports(reports.where(later), out, "later")
+        revised = history.refresh_panel(spark, out, _index(spark, d))
+    return history.panel_changes(published, revised)
+
+
 def normalized_incident_names(spark, d):
     return quality.normalized_names(_reports(spark, d))
 
