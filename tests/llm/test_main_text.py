@@ -1,5 +1,6 @@
 import os
 import re
+import time
 
 from zonelens.llm.main_text import LABELLED, decided, extract_main_text, grown_tree, main_text
 
@@ -59,7 +60,8 @@ def test_missing_end_tags():
 
 
 def test_tree_fits_its_table():
-    assert all(decided(grown_tree(LABELLED), row) == bool(row[-1]) for row in LABELLED)
+    tree = grown_tree(LABELLED)
+    assert all(decided(tree, row) == bool(row[-1]) for row in LABELLED)
 
 
 def test_odd_pages(spark):
@@ -77,3 +79,35 @@ def test_every_article_of_the_table(spark, medium):
         article = re.search("<article>(.*)</article>", source[row.page_id], re.S)[1]
         letters = re.sub(r"[\W_]+", "", re.sub(r"<[^>]*>|&(amp|quot|lt|gt);?", "", article))
         assert re.sub(r"[\W_]+", "", row.text) == letters
+
+
+def test_quotes_inside_unquoted_values():
+    page = "<article><p title=it's>Hello first</p><p>Lost middle text</p><p>We don't mind</p><p>end</p></article>"
+    assert main_text(page, grown_tree(LABELLED)) == "Hello first\nLost middle text\nWe don't mind\nend"
+    page = """<article><p title = 'a > b' data-x=a="b>One</p><p class="x>y" hidden>two "quoted"</p><p title="open>three</p>"""
+    assert main_text(page, grown_tree(LABELLED)) == 'One\ntwo "quoted"\nthree'
+
+
+def test_names_of_elements():
+    tree, long = grown_tree(LABELLED), " ".join(["word"] * 40)
+    remark = " ".join(["remark"] * 30)
+    pages = {
+        f'<article><p>{long}</p><div class="share-of-market">They hold a third of the whole market today.</div><p>{long}</p></article>':
+            f"{long}\nThey hold a third of the whole market today.\n{long}",
+        f'<article><p>{long}</p><div class="share-of-page"><a href=x>Post</a></div><div class="share-of-page"><a href=y>Mail</a></div></article>': long,
+        f'<article><p>{long}</p></article><ol class="commentlist"><li>{remark}</li></ol>': long,
+        f'<article><p>{long}</p></article><article class="comment"><p>{remark}</p></article>': long,
+        f'<div><p>{long}</p><p>{long}</p></div><div class="siteFooter"><p>{remark}</p></div>': f"{long}\n{long}",
+        f'<article><p>{long}</p><p>See <a href=x>this</a>.</p><p>{long}</p><ul><li><a href=a>Read this next</a></li><li><a href=b>And then this</a></li></ul></article>':
+            f"{long}\nSee this.\n{long}",
+    }
+    assert {page: main_text(page, tree) for page in pages} == pages
+
+
+def test_long_malformed_pages_take_linear_time():
+    tree = grown_tree(LABELLED)
+    for piece in ("<div></span>", "<a x='", '<p a="b', "<!", "<b ", "</i>", "<form class=ad>", "<p =", "&amp", "<svg>", "<script"):
+        page = piece * (1_000_000 // len(piece))
+        start = time.process_time()
+        main_text(page, tree)
+        assert time.process_time() - start < 10, piece

@@ -2,7 +2,9 @@
 
 A page becomes a row of text blocks, without a document tree.  Each block is described by its own and its neighbours'
 number of words and link density, and by the kind of element it stands in.  A decision tree trained on the
-labelled blocks in ``LABELLED`` tells main text from the rest.
+labelled blocks in ``LABELLED`` tells main text from the rest.  Names of elements are a feature for the tree too: one such as
+"siteFooter" is a clear mark of what surrounds an article, while "share-of-market" only makes the tree look at the
+block and its neighbours as it does outside an article.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import heapq
 import html
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -29,26 +32,32 @@ FLOW = set("""address article blockquote center dd details div dl dt fieldset fi
 section table ul""".split())
 # elements, and words in class names or ids, that mark what surrounds an article
 FRAME_TAGS = set("nav footer aside form menu dialog".split())
-FRAME_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments cookie cookies consent disclaimer
+FRAME_WORDS = set("""ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment commentlist comments cookie cookies consent disclaimer
 disqus footer form header masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promotion related
 replies reply share sharing sidebar social sponsor sponsored subscribe toolbar widget""".split())
+# words that leave the meaning of those above as it is
+PLACE_WORDS = set("""area bar block bottom box button buttons container content global group inner item items left links list main outer page
+right section site top wrap wrapper""".split())
 BODY_TAGS = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # An element with such a mark may still hold the page's text.  It does if the text outside is shorter than this share of its own:
 # if it has the page's only articles, if there are none, and if there is one outside.
 ONLY_ARTICLE, NO_ARTICLE, SEEN_ARTICLE = 1.0, 0.25, 0.05
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TOKENS = re.compile(r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)|<[!?][^>]*(?:>|\Z)", re.S)
+VALUE = re.compile(r">|=\s*(?:[\"']|[^\s>\"'][^\s>]*)?")  # the end of a tag, or an attribute's value up to its opening quote
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
+CAPITAL = re.compile(r"(?<=[a-z])(?=[A-Z])")
+
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "frame", "body"]
-# Labelled blocks: words, link density, the same of the block before and after, then 1 if the block stands in a
-# surrounding element, 1 if it stands in an article element, and 1 for main text.
+# Labelled blocks: words, link density, the same of the block before and after, then 2 if the block stands in a surrounding
+# element and 1 if an element's name may say so, 1 if it stands in an article element, and 1 for main text.
 LABELLED = np.array([
-    (1, 1.0, 0, 0.0, 1, 1.0, 1, 0, 0), (2, 1.0, 1, 1.0, 3, 1.0, 1, 0, 0), (9, 0.0, 3, 1.0, 8, 0.0, 1, 0, 0), (60, 0.0, 9, 0.0, 40, 0.0, 1, 0, 0),
-    (12, 0.1, 80, 0.0, 0, 0.0, 1, 0, 0), (30, 0.2, 45, 0.0, 25, 0.0, 1, 1, 0), (4, 0.0, 70, 0.0, 90, 0.0, 1, 1, 0), (150, 0.0, 60, 0.0, 3, 1.0, 1, 0, 0),
+    (1, 1.0, 0, 0.0, 1, 1.0, 2, 0, 0), (2, 1.0, 1, 1.0, 3, 1.0, 2, 0, 0), (9, 0.0, 3, 1.0, 8, 0.0, 2, 0, 0), (60, 0.0, 9, 0.0, 40, 0.0, 2, 0, 0),
+    (12, 0.1, 80, 0.0, 0, 0.0, 2, 0, 0), (30, 0.2, 45, 0.0, 25, 0.0, 2, 1, 0), (4, 0.0, 70, 0.0, 90, 0.0, 2, 1, 0), (150, 0.0, 60, 0.0, 3, 1.0, 2, 0, 0),
     (8, 0.0, 1, 1.0, 70, 0.0, 0, 1, 1), (1, 0.0, 40, 0.0, 55, 0.0, 0, 1, 1), (70, 0.0, 8, 0.0, 4, 0.0, 0, 1, 1), (4, 0.0, 70, 0.0, 90, 0.1, 0, 1, 1),
-    (90, 0.1, 4, 0.0, 12, 0.1, 0, 1, 1), (3, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1), (5, 1.0, 60, 0.0, 80, 0.0, 0, 1, 1), (3, 1.0, 40, 0.0, 9, 0.0, 0, 1, 1), (2, 1.0, 4, 1.0, 3, 1.0, 0, 1, 1), (35, 0.4, 20, 0.0, 2, 1.0, 0, 1, 1),
+    (90, 0.1, 4, 0.0, 12, 0.1, 0, 1, 1), (3, 0.0, 0, 0.0, 0, 0.0, 0, 1, 1), (5, 1.0, 60, 0.0, 80, 0.0, 0, 1, 1), (3, 1.0, 40, 0.0, 9, 0.0, 0, 1, 1), (2, 1.0, 4, 1.0, 3, 1.0, 0, 1, 0), (35, 0.4, 20, 0.0, 2, 1.0, 0, 1, 1),
     (45, 0.0, 6, 0.0, 60, 0.0, 0, 0, 1), (60, 0.1, 45, 0.0, 30, 0.0, 0, 0, 1), (25, 0.0, 60, 0.1, 2, 1.0, 0, 0, 1), (18, 0.0, 30, 0.0, 22, 0.0, 0, 0, 1),
     (120, 0.2, 3, 0.0, 5, 1.0, 0, 0, 1), (14, 0.1, 50, 0.0, 40, 0.0, 0, 0, 1), (40, 0.0, 0, 0.0, 0, 0.0, 0, 0, 1), (20, 0.0, 2, 1.0, 35, 0.0, 0, 0, 1),
     (2, 1.0, 1, 1.0, 2, 1.0, 0, 0, 0), (3, 1.0, 2, 1.0, 1, 1.0, 0, 0, 0), (15, 0.9, 3, 1.0, 12, 0.8, 0, 0, 0), (30, 0.7, 10, 1.0, 9, 1.0, 0, 0, 0),
@@ -71,9 +80,11 @@ LABELLED = np.array([
     (12, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (5, 0.0, 0, 0.0, 0, 0.0, 0, 0, 0), (12, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0), (2, 0.0, 30, 1.0, 0, 0.0, 0, 0, 0),
     (4, 0.0, 3, 1.0, 2, 1.0, 0, 0, 0), (5, 0.2, 2, 1.0, 3, 0.5, 0, 0, 0), (3, 0.0, 0, 0.0, 4, 1.0, 0, 0, 0), (6, 0.0, 2, 1.0, 0, 0.0, 0, 0, 0),
 ])
-# any block is main text in an article and none is in a surrounding element
-_PLAIN = LABELLED[(LABELLED[:, 6] == 0) & (LABELLED[:, 7] == 0), :6]
-LABELLED = np.vstack([LABELLED, *(np.hstack([_PLAIN, np.tile(marks, (len(_PLAIN), 1))]) for marks in ((0, 1, 1), (1, 0, 0), (1, 1, 0)))])
+_PLAIN = LABELLED[(LABELLED[:, 6] == 0) & (LABELLED[:, 7] == 0)]
+# in an article every block is main text but for links next to links; a doubtful name makes it as uncertain as outside of one
+_LISTED = (_PLAIN[:, 1] > 0.5) & ((_PLAIN[:, 3] > 0.5) | (_PLAIN[:, 5] > 0.5))
+LABELLED = np.vstack([LABELLED, *(np.column_stack([_PLAIN[:, :6], np.tile(marks, (len(_PLAIN), 1)), label]) for marks, label in (
+    ((0, 1), ~_LISTED), ((1, 0), _PLAIN[:, 8]), ((1, 1), _PLAIN[:, 8]), ((2, 0), 0 * _LISTED), ((2, 1), 0 * _LISTED)))])
 
 
 def grown_tree(rows: np.ndarray, depth: int = 8):
@@ -126,14 +137,41 @@ def opened_frames(outer: list[int], fixed: list[bool], words: list[int], article
     return opened
 
 
-def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
-    """The page's text blocks in order: text, link density, inside a surrounding element, inside an article, and whether that element is a header."""
+def tag_end(page: str, at: int, quotes: dict[str, int]) -> int:
+    """Where the tag that has its attributes from ``at`` on is over, or the end of the page.
+
+    Only a quote that begins a value hides a ``>``.  ``quotes`` has the last place of each kind; a quote without a partner is an ordinary sign.
+    """
+    while found := VALUE.search(page, at):
+        at, last = found.end(), page[found.end() - 1]
+        if last == ">":
+            return at
+        if last in quotes and len(found[0].strip("= \t\r\n\f")) == 1 and at <= quotes[last]:
+            at = page.index(last, at) + 1
+    return len(page)
+
+
+def frame_mark(attributes: str) -> tuple[int, set[str]]:
+    """How clearly an element's names say that it surrounds an article (0 to 2), and the words that do."""
+    level, marks = 0, set()
+    for value in NAMES.findall(attributes):
+        for name in "".join(value).split():
+            words = {w for w in re.split(r"[^a-z]+", CAPITAL.sub(" ", name).lower()) if w}
+            if words & FRAME_WORDS:
+                marks |= words & FRAME_WORDS
+                level = max(level, 2 if words <= FRAME_WORDS | PLACE_WORDS else 1)
+    return level, marks
+
+
+def text_blocks(page: str) -> list[tuple[str, float, int, bool, bool]]:
+    """The page's text blocks in order: text, link density, how clearly they are in a surrounding element, inside an article, and whether that element is a header."""
     pieces: list[tuple] = []  # text and whether it is linked, or None, marked element and number of articles at the end of a block
     # open elements: tag, marked element and number of articles around it; for hidden ones also the number of pieces, links and muted before it
     stack: list[tuple] = []
     frame = bodies = links = 0
     muted = False
-    outer, fixed, headers = [0], [False], [False]  # by marked element; 0 is the page
+    outer, fixed, headers, clear = [0], [False], [False], [0]  # by marked element; 0 is the page
+    quotes, open_tags = {q: page.rfind(q) for q in "\"'"}, Counter()
 
     def take(text):
         if text and not muted:
@@ -145,14 +183,17 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
         at, tag = found.end(), (found["tag"] or "").lower()
         if not tag:
             continue
+        named, at = at, tag_end(page, at, quotes)
+        attributes = page[named : at - 1]
         if tag in RAW:
-            if not found["end"] and not found["rest"].endswith("/"):
+            if not found["end"] and not attributes.endswith("/"):
                 end = re.compile(rf"</{tag}\s*>", re.I).search(page, at)
                 at = end.end() if end else len(page)
             continue
         if tag in HIDDEN and not found["end"]:
-            if not found["rest"].endswith("/"):
+            if not attributes.endswith("/"):
                 stack.append((tag, frame, bodies, len(pieces), links, muted))
+                open_tags[tag] += 1
                 muted = True
             continue
         if tag == "a":
@@ -166,24 +207,26 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
         if tag in VOID:
             continue
         if not found["end"]:
-            names = {w for m in NAMES.findall(found["rest"]) for w in re.split(r"[^a-z]+", "".join(m).lower())}
-            marks = names & FRAME_WORDS if tag not in BODY_TAGS | {"body", "html"} else set()
-            header = not bodies and (tag == "header" or "header" in names) and marks <= {"header"}
-            inside = tag in FRAME_TAGS or header or bool(marks - {"header"})
+            level, marks = frame_mark(attributes) if tag not in ("main", "body", "html") else (0, set())
+            header = not bodies and (tag == "header" or "header" in marks) and marks <= {"header"} and tag != "article"
+            inside = tag in FRAME_TAGS or header or bool(marks - {"header"}) and (tag != "article" or level == 2)
             if tag in BODY_TAGS or inside or tag not in INLINE and tag not in ("p", "li"):
                 stack.append((tag, frame, bodies))
+                open_tags[tag] += 1
                 if inside:
+                    clear.append(2 if tag in FRAME_TAGS or header else level)
                     outer.append(frame)
                     fixed.append(tag in FRAME_TAGS - {"form"})
                     headers.append(header)
                     frame = len(outer) - 1
-                elif tag in BODY_TAGS:
+                if tag in BODY_TAGS:
                     bodies += 1
                 elif tag in HEADINGS and headers[frame]:
                     frame = outer[frame]
-        elif any(tag == t for t, *_ in stack):
+        elif open_tags[tag]:
             while True:
                 last, frame, bodies, *hidden = stack.pop()
+                open_tags[last] -= 1
                 if hidden:
                     start, links, muted = hidden
                 if last == tag:
@@ -206,7 +249,9 @@ def text_blocks(page: str) -> list[tuple[str, float, bool, bool, bool]]:
             articles[about[0]] += about[1] > 0
         parts, sizes = [], [0, 0]
     opened = opened_frames(outer, fixed, words, articles)
-    return [(text, density, frame not in opened, body > 0, headers[frame] and frame not in opened) for text, density, frame, body in blocks]
+    for k in range(len(outer)):  # elements come after the one around them
+        clear[k] = 0 if k in opened else max(clear[k], clear[outer[k]])
+    return [(text, density, clear[frame], body > 0, headers[frame] and frame not in opened) for text, density, frame, body in blocks]
 
 
 def main_text(page: str, tree) -> str:
