@@ -1,9 +1,10 @@
 import os
 import random
+import time
 
 import pytest
 
-from zonelens.llm.token_counts import count_tokens
+from zonelens.llm.token_counts import Merges, count_tokens
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +30,15 @@ def test_repeated_rows_clashing_names_and_empty_table(documents, vocabulary):
     docs = documents([(1, "a b"), (1, "a b"), (None, "a")]).withColumnRenamed("source", "n_tokens")
     assert sorted((r.doc_id or 0, r.n_tokens) for r in count_tokens(docs, vocabulary).collect()) == [(0, 1), (1, 2), (1, 2)]
     assert count_tokens(documents([]), vocabulary).count() == 0
+
+
+def test_long_runs_of_letters(vocabulary):
+    from tokenizers import Tokenizer
+
+    merges, library, rng = Merges.read(vocabulary), Tokenizer.from_file(vocabulary), random.Random(1)
+    texts = ["".join(rng.choices(letters, k=n)) for letters in ("a", "ab", "etaoinshr", "éèñab") for n in (2, 3, 700, 9000)]
+    want = [len(e.ids) for e in library.encode_batch(texts)]
+    assert merges.count([t.encode() for t in texts]).tolist() == want == [merges.count_long(t.encode()) for t in texts]
+    text, start = "".join(rng.choices("etaoinshrdlu", k=1_000_000)), time.process_time()
+    assert merges.count([text.encode()]).tolist() == [len(library.encode(text).ids)]
+    assert time.process_time() - start < 60

@@ -2,14 +2,17 @@
 
 The pre-tokens of many texts stand one after another in flat arrays.  Each round finds every
 pre-token's pair of lowest rank and merges all its occurrences at the same time, until no pair is left to
-merge.  The number of tokens is the number of symbols that survive.
+merge.  The number of tokens is the number of symbols that survive.  A very long pre-token would need a round for nearly
+every rank, so its pairs wait in a heap instead.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +26,7 @@ from zonelens.llm.words import slices
 PRE_TOKENS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 KNOWN_PRE_TOKENS = 400_000  # counts a task remembers; it starts afresh beyond that
 PIECE = 1 << 20  # characters of a text that are split at once
+LONG = 2000  # bytes of a pre-token that is merged alone
 NONE = np.iinfo(np.int64).max
 
 
@@ -57,8 +61,45 @@ class Merges:
         return cls(len(ids), keys[order], order, np.array([ids[a + b] for a, b in pairs], np.int64)[order],
                    np.array([ids[x] for x in byte_letters()], np.int64), [a["content"] for a in added])
 
+    @cached_property
+    def table(self) -> dict[int, tuple[int, int]]:
+        return dict(zip(self.keys.tolist(), zip(self.ranks.tolist(), self.results.tolist())))
+
+    def count_long(self, piece: bytes) -> int:
+        """The same as ``count`` for one piece, in time that hardly grows faster than its length."""
+        symbol = self.bytes[np.frombuffer(piece, np.uint8)].tolist()
+        n = left = len(symbol)
+        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        found = self.table.get
+
+        def pair(i: int) -> tuple[int, int] | None:
+            return found(symbol[i] * self.size + symbol[after[i]])
+
+        waiting = [(merge[0], i) for i in range(n - 1) if (merge := pair(i))]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, i = heapq.heappop(waiting)
+            if symbol[i] is None or after[i] == n or (merge := pair(i)) is None or merge[0] != rank:
+                continue  # one of its symbols has been merged since
+            gone = after[i]
+            symbol[i], symbol[gone], after[i] = merge[1], None, after[gone]
+            left -= 1
+            if after[i] < n:
+                before[after[i]] = i
+                if merge := pair(i):
+                    heapq.heappush(waiting, (merge[0], i))
+            if before[i] >= 0 and (merge := pair(before[i])):
+                heapq.heappush(waiting, (merge[0], before[i]))
+        return left
+
     def count(self, pieces: list[bytes]) -> np.ndarray:
         """Symbols that each non-empty piece ends up with."""
+        if long := [i for i, p in enumerate(pieces) if len(p) > LONG]:
+            short = [i for i, p in enumerate(pieces) if len(p) <= LONG]
+            counts = np.zeros(len(pieces), np.int64)
+            counts[long] = [self.count_long(pieces[i]) for i in long]
+            counts[short] = self.count([pieces[i] for i in short])
+            return counts
         length = np.array([len(p) for p in pieces], np.int64)
         left = length.copy()
         symbol = self.bytes[np.frombuffer(b"".join(pieces), np.uint8)]
