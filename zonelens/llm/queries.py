@@ -27,7 +27,8 @@ def _fold(parts: int, number: int) -> Column:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is worth keeping, from its text and its site."""
     judged = site_quality.with_quality(
-        table(spark, folder, "documents"), table(spark, folder, "labels"), F.expr(GOOD_LABEL), F.col("source"), F.col("lang"))
+        table(spark, folder, "documents"), table(spark, folder, "labels"), F.expr(GOOD_LABEL), F.col("source"), F.col("lang"),
+        columns=["doc_id", "source"])
     return judged.select("doc_id", "source", "quality.*")
 
 

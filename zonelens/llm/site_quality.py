@@ -3,7 +3,8 @@
 A linear classifier learned on labelled texts gives the evidence of a document.  The expected quality of its host
 starts from the average of all documents and moves to the host's own average the more documents it has; that of a
 section (a path on the host) starts from its host in the same way.  How much a sparse site is drawn to its
-prior follows from how much sites differ.  Evidence and expectation together give the probability.
+prior follows from how much sites differ.  Evidence and expectation together give the probability.  A document never counts
+towards its own expectation, so one that is alone on its host can't confirm itself.
 """
 
 from __future__ import annotations
@@ -113,13 +114,14 @@ def _strength(mean: str, prior: str, count: str) -> Column:
     return F.coalesce(F.greatest(F.lit(1.0), F.least(F.lit(1e4), F.sum(F.col(count) * F.col(prior) * (1 - F.col(prior))) / F.greatest(beyond, F.lit(1e-9)))), F.lit(1.0))
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, good: Column, host: Column, section: Column, least: float = 0.5) -> DataFrame:
+def with_quality(docs: DataFrame, labels: DataFrame, good: Column, host: Column, section: Column, least: float = 0.5,
+                 columns: list[str] | None = None) -> DataFrame:
     """``docs`` with a column ``quality``: a struct of evidence (log odds), expected (of the site), score and kept.
 
     ``good`` is true for the good rows of ``labels`` (doc_id, ...), of which about LABELLED_TEXTS are used.  ``host`` and
     ``section`` place a document; null is a place like any other.  ``kept`` means a score of ``least`` or more.
     Null and empty texts are judged by their lack of words.  Without labels of both kinds every document gets an even score and stays.  All rows and
-    columns are kept; a column called quality is replaced.
+    the given ``columns`` (all by default) are kept; a column called quality is replaced.  The classifier reads each text once.
     """
     model = _learned_from(docs, labels, good)
 
@@ -130,20 +132,24 @@ def with_quality(docs: DataFrame, labels: DataFrame, good: Column, host: Column,
 
     place = [F.coalesce(F.concat(F.lit("="), c.cast("string")), F.lit("")) for c in (host, section)]
     chance = lambda odds: 1 / (1 + F.exp(-odds))
-    sections = stored(docs.select(place[0].alias("_host"), place[1].alias("_section"), chance(evidence("text")).alias("p"))
-                      .groupBy("_host", "_section").agg(F.count("*").alias("n"), F.sum("p").alias("p")), "sections")
+    kept = docs.columns if columns is None else columns
+    judged = stored(docs.select(*kept, place[0].alias("_host"), place[1].alias("_section"), evidence("text").alias("_evidence")), "judged")
+    own = chance(F.col("_evidence"))
+    sections = stored(judged.groupBy("_host", "_section").agg(F.count("*").alias("n"), F.sum(own).alias("p")), "sections")
     overall = (sections.agg(F.sum("p") / F.sum("n")).first()[0] or 0.5)
     hosts = sections.groupBy("_host").agg(F.sum("n").alias("host_n"), F.sum("p").alias("host_p"))
     hosts = hosts.withColumns({"prior": F.lit(overall), "mean": F.col("host_p") / F.col("host_n")})
-    weight = hosts.agg(_strength("mean", "prior", "host_n")).first()[0]
-    hosts = hosts.select("_host", ((F.col("host_p") + weight * overall) / (F.col("host_n") + weight)).alias("prior"))
+    on_host = hosts.agg(_strength("mean", "prior", "host_n")).first()[0]
+    hosts = hosts.select("_host", "host_n", "host_p", ((F.col("host_p") + on_host * overall) / (F.col("host_n") + on_host)).alias("prior"))
     sites = sections.join(hosts, "_host").withColumn("mean", F.col("p") / F.col("n"))
-    weight = sites.agg(_strength("mean", "prior", "n")).first()[0]
+    in_section = sites.agg(_strength("mean", "prior", "n")).first()[0]
     # the file's known size lets a small table of sites be broadcast, so texts are not shuffled
-    sites = stored(sites.select("_host", "_section", ((F.col("p") + weight * F.col("prior")) / (F.col("n") + weight)).alias("_expected")), "sites")
+    sites = stored(sites.select("_host", "_section", F.struct("n", "p", "host_n", "host_p").alias("_site")), "sites")
 
-    judged = docs.withColumns({"_host": place[0], "_section": place[1], "_evidence": evidence("text")}).join(sites, ["_host", "_section"], "left")
+    judged = judged.join(sites, ["_host", "_section"], "left")
+    prior = (F.col("_site.host_p") - own + on_host * overall) / (F.col("_site.host_n") - 1 + on_host)
+    judged = judged.withColumn("_expected", (F.col("_site.p") - own + in_section * prior) / (F.col("_site.n") - 1 + in_section))
     odds = F.log(F.col("_expected") / (1 - F.col("_expected"))) + F.col("_evidence")
     score = F.coalesce(chance(odds), F.lit(0.5))
     quality = F.struct(F.col("_evidence").alias("evidence"), F.col("_expected").alias("expected"), score.alias("score"), (score >= least).alias("kept"))
-    return judged.withColumn("quality", quality).drop("_host", "_section", "_evidence", "_expected")
+    return judged.withColumn("quality", quality).drop("_host", "_section", "_evidence", "_site", "_expected")
