@@ -153,7 +153,8 @@ def _links_in_blocks(postings: DataFrame, sets: DataFrame, percent: int) -> Data
 
     The documents that such lists connect form a family.  A family is cut into blocks of about BLOCK
     documents, each of one large component or of several small ones, and blocks are compared with each other
-    inside tasks.  Blocks of the same component are skipped.
+    inside tasks.  Blocks of the same component are skipped.  Pairs are formed from the blocks' ids first and
+    dealt out by these, so that a large family's comparisons are spread over all tasks.
     """
     members = postings.groupBy("doc_id").agg(F.first("component").alias("component"), F.first("known").alias("known"))
     families = connected_components(postings.select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
@@ -167,11 +168,13 @@ def _links_in_blocks(postings: DataFrame, sets: DataFrame, percent: int) -> Data
             .join(sets.select("doc_id", "signature", "codes"), "doc_id"))
     lists = {"docs": "doc_id", "components": "component", "known": "known", "widths": F.size("signature"), "lengths": F.size("codes")}
     blocks = stored(rows.groupBy("family", "block").agg(
-        *(F.collect_list(c).alias(n) for n, c in lists.items()),
+        F.min("doc_id").alias("id"), *(F.collect_list(c).alias(n) for n, c in lists.items()),
         *(F.flatten(F.collect_list(c)).alias(c) for c in ("signature", "codes"))), "blocks")
-    left, right = (blocks.select("family", *(F.col(c).alias(f"{c}_{x}") for c in blocks.columns[1:])) for x in "ab")
+    left, right = (blocks.select("family", F.col("block").alias(f"block_{x}"), F.col("id").alias(f"id_{x}")) for x in "ab")
     pairs = left.join(right, "family").where("block_a < block_b or (block_a = block_b and block_a.component is null)").where(
-        "block_a.component is null or block_b.component is null or block_a.component != block_b.component")
+        "block_a.component is null or block_b.component is null or block_a.component != block_b.component").select("id_a", "id_b")
+    for x in "ab":
+        pairs = pairs.join(blocks.drop("family", "block").select(*(F.col(c).alias(f"{c}_{x}") for c in blocks.columns[2:])), f"id_{x}")
     names = [*lists, "signature", "codes"]
 
     def compare(batches):
@@ -221,7 +224,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 75) -> DataFr
     """
     sketch = stored(sketches(docs.where("doc_id is not null"), size), "sketches")
     filled = sketch.where("n_shingles > 0")
-    classes = filled.groupBy("class_a", "class_b", "n_shingles").agg(F.min("doc_id").alias("single"))
+    # stored, so that adaptive execution may split the join of a text with very many copies
+    classes = stored(filled.groupBy("class_a", "class_b", "n_shingles").agg(F.min("doc_id").alias("single")), "classes")
     copies = stored(filled.select("doc_id", "class_a", "class_b", "n_shingles").join(classes, ["class_a", "class_b", "n_shingles"])
                     .groupBy("doc_id").agg(F.min("single").alias("single")), "copies")
     singles = filled.join(copies.where("doc_id = single"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
