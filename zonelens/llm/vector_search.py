@@ -20,7 +20,6 @@ RINGS = 12  # annuli around a pivot
 SAMPLE = 4000  # vectors from which pivots and the annuli's borders are taken
 BLOCK = 2048  # vectors of an annulus, and
 QUERIES = 256  # queries that are compared at once
-SLOTS = 64  # parts into which the annuli are dealt for the second search
 
 
 def _matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -114,10 +113,19 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20, scale:
     bars = at_home.where(F.col("rank") == k).select("query_id", F.col("score").alias("bar"))
     ready = packed(queries.join(bars, F.col("vec_id") == F.col("query_id"), "left").withColumn("least", F.coalesce("bar", nothing)))
 
-    slot = F.pmod(F.xxhash64("cell", "ring", "part"), F.lit(SLOTS)).cast("int")
-    gap = F.greatest(F.lit(0.0), F.get("near", F.col("cell").cast("int")) - F.col("high"), F.col("low") - F.get("far", F.col("cell").cast("int")))
-    bound = (F.col("norm") ** 2 + F.col("longest") ** 2 - gap**2) / 2 + 1e-6 * (1 + F.col("norm") ** 2 + F.col("longest") ** 2)
-    within = F.least(bound, F.col("norm") * F.col("longest") * (1 + 1e-9) + 1e-6)
-    elsewhere = ready.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1)))).join(blocks.withColumn("slot", slot), "slot").where(
-        (F.col("home") != F.col("cell")) & (within >= F.col("bar")))
+    def reaches(low: Column, high: Column, longest: Column, cell: Column) -> Column:
+        """Whether vectors at these distances from a pivot can beat the lowest score that some query of a pack has."""
+        gap = F.greatest(F.lit(0.0), F.get("near", cell.cast("int")) - high, low - F.get("far", cell.cast("int")))
+        both = F.col("norm") ** 2 + longest**2
+        bound = (both - gap**2) / 2 + 1e-6 * (1 + both)
+        return F.least(bound, F.col("norm") * longest * (1 + 1e-9) + 1e-6) >= F.col("bar")
+
+    # one row for each of at most PIVOTS x RINGS annuli; the packs that need one are then joined to its blocks
+    annuli = blocks.groupBy("cell", "ring").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.max("longest").alias("longest"), F.max("part").alias("last"))
+    annuli = annuli.agg(F.collect_list(F.struct("cell", "ring", "low", "high", "longest", "last")).alias("annuli")).scalar()
+    needed = F.filter("annuli", lambda a: (a["cell"] != F.col("home")) & reaches(a["low"], a["high"], a["longest"], a["cell"]))
+    wanted = ready.withColumn("annuli", annuli).withColumn("annulus", F.explode(needed)).drop("annuli")
+    wanted = wanted.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("annulus.last")))).withColumns(
+        {"cell": F.col("annulus.cell"), "ring": F.col("annulus.ring")})
+    elsewhere = wanted.join(blocks, ["cell", "ring", "part"]).where(reaches(F.col("low"), F.col("high"), F.col("longest"), F.col("cell")))
     return best(at_home.drop("rank").union(searched(elsewhere))).select("query_id", "rank", "vec_id", "score")
