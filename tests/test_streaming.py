@@ -1,8 +1,10 @@
 import os
+import shutil
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from frames import diff, rows_of
 from zonelens.operators import panel as P
@@ -55,7 +57,6 @@ def test_hourly_profile_stream_equals_batch(spark, small, landing, scratch):
 
 
 def test_arrival_lateness_windows(spark, small, landing, scratch):
-    from pyspark.sql import functions as F
     from zonelens.functions.timeparts import micros_between, parse_time_flexible
     out = os.path.join(scratch, "late")
     land(small, landing, 3)
@@ -64,9 +65,9 @@ def test_arrival_lateness_windows(spark, small, landing, scratch):
     t = parse_time_flexible("acci_time")
     want = r.groupBy(F.date_trunc("hour", "received_at").alias("window_start")).agg(
         F.count("*"), F.count_if(micros_between(t, F.col("received_at")) > 86_400_000_000), F.count_if(t.isNull()))
+    assert J.arrival_lateness_result(spark, out).count() == want.count() - 1  # the last hour is still open
+    J.close_arrival_windows(spark, out)
     assert diff(rows_of(J.arrival_lateness_result(spark, out)), rows_of(want)) is None
-    complete = J.arrival_lateness_result(spark, out, complete_only=True).count()
-    assert complete == want.count() - 1
 
 
 def test_restartable_assignment_redoes_a_cut_run(spark, small, scratch):
@@ -82,15 +83,52 @@ def test_restartable_assignment_redoes_a_cut_run(spark, small, scratch):
     assert diff(got, rows_of(S.assign_zones(reports, feats))) is None
 
 
-def test_lateness_counts_files_out_of_order_and_a_table_of_part_files(spark, scratch):
+def deliver(spark, table: str, *hours: int) -> None:
+    """Add one file with a report that arrived in each of the given hours."""
     from zonelens.sources.tables import INCIDENT_REPORTS
-    table = os.path.join(scratch, "incident_reports.parquet")
-    rows = [("1", "01/03/2024 10:00", None, None, None, None, f"2024-03-01 {h:02d}:30:00", "f") for h in (0, 10, 1, 2)]
-    for row in rows:
-        frame = spark.createDataFrame([row], "acci_id string, acci_time string, acci_name string, acci_x double, acci_y double, category string, received_at string, source_file string")
-        frame.select(*(frame[f.name].cast(f.dataType).alias(f.name) for f in INCIDENT_REPORTS)).coalesce(1).write.mode("append").parquet(table)
-    J.arrival_lateness_stream(read_report_stream(spark, table, max_files_per_trigger=1), f"{scratch}/late")
-    assert sorted((r.window_start.hour, r.records) for r in J.arrival_lateness_result(spark, f"{scratch}/late").collect()) == [(0, 1), (1, 1), (2, 1), (10, 1)]
+    rows = [("1", "01/03/2024 10:00", None, None, None, None, f"2024-03-01 {h:02d}:30:00", f"{h:02d}") for h in hours]
+    frame = spark.createDataFrame(rows, "acci_id string, acci_time string, acci_name string, acci_x double, acci_y double, category string, received_at string, source_file string")
+    frame.select(*(frame[f.name].cast(f.dataType).alias(f.name) for f in INCIDENT_REPORTS)).coalesce(1).write.mode("append").parquet(table)
+
+
+def test_lateness_windows_are_emitted_as_they_close_and_again_when_they_grow(spark, scratch):
+    from zonelens.sources.committed import read_all
+    table, out = f"{scratch}/incident_reports.parquet", f"{scratch}/late"
+
+    def emitted_after(*hours):
+        deliver(spark, table, *hours)
+        J.arrival_lateness_stream(read_report_stream(spark, table), out)
+        return sorted((r.window_start.hour, r.records) for r in read_all(spark, f"{out}/windows", J.WINDOW_COUNTS).collect())
+
+    assert emitted_after(1) == []
+    assert emitted_after(2, 3) == [(1, 1), (2, 1)]
+    assert emitted_after(1, 3) == [(1, 1), (1, 2), (2, 1)]
+    assert emitted_after(9) == [(1, 1), (1, 2), (2, 1), (3, 2)]
+    J.close_arrival_windows(spark, out)
+    J.close_arrival_windows(spark, out)
+    assert sorted((r.window_start.hour, r.records) for r in J.arrival_lateness_result(spark, out).collect()) == [(1, 2), (2, 1), (3, 2), (9, 1)]
+
+
+def test_a_batch_that_runs_again_counts_once(spark, scratch):
+    table, out = f"{scratch}/incident_reports.parquet", f"{scratch}/stopped"
+    deliver(spark, table, 1, 1, 4)
+    J.arrival_lateness_stream(read_report_stream(spark, table), out)
+    # The same state without the note that the batch has ended, as a stop right before it leaves behind.
+    out = shutil.copytree(out, f"{scratch}/restarted", ignore=shutil.ignore_patterns("commits"))
+    J.arrival_lateness_stream(read_report_stream(spark, table), out)
+    J.close_arrival_windows(spark, out)
+    assert sorted((r.window_start.hour, r.records) for r in J.arrival_lateness_result(spark, out).collect()) == [(1, 2), (4, 1)]
+
+
+def test_a_run_reads_only_the_range_of_its_files(spark, scratch):
+    table = f"{scratch}/incident_reports.parquet"
+    deliver(spark, table, 1, 2, 2, 5)
+    reports = spark.read.parquet(table)
+    reports = reports.unionByName(reports.limit(1).withColumn("source_file", F.lit(None).cast("string")))  # belongs to no file
+    zones = spark.createDataFrame([(0, "Feature", {"CNAME_E": "A"}, ("Polygon", "[[[0,0],[1,0],[1,1],[0,0]]]"))],
+                                  "feature_pos long, feature_type string, properties map<string,string>, geometry struct<type string, coordinates string>")
+    assert incremental.zone_all_files(reports, zones, f"{scratch}/zoned", 2) == 2
+    assert sorted(r.source_file for r in incremental.zoned_so_far(spark, f"{scratch}/zoned").collect()) == ["01", "02", "02", "05"]
 
 
 def test_named_stream_queries_read_a_table_of_one_file(spark, small):

@@ -476,13 +476,14 @@ def streaming_arrival_lateness(spark, d):
     from zonelens.streaming import jobs as stream
     out = output_folder(spark, d, "stream_lateness")
     stream.arrival_lateness_stream(read_report_stream(spark, f"{d.rstrip('/')}/incident_reports.parquet"), out)
+    stream.close_arrival_windows(spark, out)
     return stream.arrival_lateness_result(spark, out)
 
 
 def restartable_zone_assignment(spark, d, runs: int = 4):
     from zonelens.streaming import incremental
     out = output_folder(spark, d, "incremental_zones")
-    reports = _reports(spark, d)
-    files = reports.select("source_file").distinct().count()
-    incremental.zone_all_files(reports, _index(spark, d), out, max(1, math.ceil(files / runs)))
+    reports = read_table(spark, d, "incident_reports")
+    files = incremental.delivered_files(reports)
+    incremental.zone_all_files(balanced(reports), _index(spark, d), out, max(1, math.ceil(files.count() / runs)), files=files)
     return incremental.zoned_so_far(spark, out)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from zonelens.operators.spatial import ZoneIndex, assign_zones
+from zonelens.session import stored
 from zonelens.sources.committed import committed_paths, publish_many
 from zonelens.sources.tables import INCIDENT_REPORTS
 
@@ -28,28 +29,38 @@ def done_files(spark: SparkSession, out_root: str) -> DataFrame:
     return spark.read.schema(FILES).parquet(*[f"{p}/files" for p in paths])
 
 
-def zone_next_files(reports: DataFrame, features, out_root: str, files_per_run: int) -> int:
-    """One run: zone the rows of the next ``files_per_run`` pending files; returns how many were taken."""
+def delivered_files(reports: DataFrame) -> DataFrame:
+    """Names of the delivered files, stored so that several runs list them once.  Rows without a file name belong to no file."""
+    return stored(reports.select("source_file").where("source_file is not null").distinct(), "delivered-files")
+
+
+def zone_next_files(reports: DataFrame, features, out_root: str, files_per_run: int, files: DataFrame | None = None) -> int:
+    """One run: zone the rows of the next ``files_per_run`` pending files; returns how many were taken.
+
+    ``files`` are the delivered_files, listed here when not given.  Files are taken in the order of their names.  Where the table is written in
+    that order, as deliveries are, a run reads only the row groups that its files lie in.
+    """
     spark = reports.sparkSession
     index = features if isinstance(features, ZoneIndex) else ZoneIndex.build(features)
-    pending = reports.select("source_file").distinct().join(done_files(spark, out_root), "source_file", "left_anti")
-    batch = pending.orderBy("source_file").limit(files_per_run).cache()
-    taken = batch.count()
+    files = delivered_files(reports) if files is None else files
+    pending = files.join(done_files(spark, out_root), "source_file", "left_anti")
+    batch = stored(pending.orderBy("source_file").limit(files_per_run), "next-files")
+    taken, first, last = batch.agg(F.count("*"), F.min("source_file"), F.max("source_file")).first()
     if taken == 0:
         return 0
-    rows = reports.join(F.broadcast(batch), "source_file", "left_semi")
-    zoned = assign_zones(rows, index)
-    publish_many({"rows": zoned, "files": batch}, out_root)
-    batch.unpersist()
+    rows = reports.where(F.col("source_file").between(first, last)).join(F.broadcast(batch), "source_file", "left_semi")
+    publish_many({"rows": assign_zones(rows, index), "files": batch}, out_root)
     return taken
 
 
-def zone_all_files(reports: DataFrame, features, out_root: str, files_per_run: int, max_runs: int | None = None) -> int:
+def zone_all_files(reports: DataFrame, features, out_root: str, files_per_run: int, max_runs: int | None = None,
+                   files: DataFrame | None = None) -> int:
     """Run until every file is zoned (or ``max_runs`` runs); returns the number of runs made."""
     index = features if isinstance(features, ZoneIndex) else ZoneIndex.build(features)
+    files = delivered_files(reports) if files is None else files
     runs = 0
     while max_runs is None or runs < max_runs:
-        if zone_next_files(reports, index, out_root, files_per_run) == 0:
+        if zone_next_files(reports, index, out_root, files_per_run, files) == 0:
             break
         runs += 1
     return runs

@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from zonelens.functions.timeparts import micros_between, parse_time_flexible
 from zonelens.operators.panel import STUDY_END, STUDY_START, in_study, with_week
 from zonelens.operators.profiles import hourly_profile
 from zonelens.operators.spatial import ZoneIndex, assign_zones
-from zonelens.sources.committed import append, publish, read_all, read_latest
+from zonelens.session import stored
+from zonelens.sources.committed import append, latest_commit, publish, read_all, read_latest
 
 
 def _run(query_writer, checkpoint: str, available_now: bool = True, processing_time: str | None = None):
@@ -92,45 +92,56 @@ def hourly_profile_result(spark: SparkSession, out_root: str) -> DataFrame:
     return read_latest(spark, f"{out_root}/profile")
 
 
-LATENESS_SCHEMA = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("records", T.LongType()),
-    T.StructField("late_records", T.LongType()),
-    T.StructField("unparsed_records", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("seen_until", T.TimestampNTZType()),
-])
+WINDOW_COUNTS = "window_start timestamp_ntz, records long, late_records long, unparsed_records long"
+COUNTS = ["records", "late_records", "unparsed_records"]
 
 
 def arrival_lateness_stream(reports: DataFrame, out_root: str, available_now: bool = True):
     """Per one-hour arrival window: records, records over a day late, records with unreadable times.
 
-    Windows are tumbling on ``received_at``.  Every batch appends its own counts, which are added up on reading.  So
-    files may arrive in any order, no record is ever too late to count, and the stream keeps no state.
+    Windows are tumbling on ``received_at``.  A window is emitted by the batch that passes its end.  Files may
+    arrive in any order and no record is too late to count: a window that grows after its end is emitted again, with its new
+    counts.  The running counts, one row for each hour so far, are published after every batch.  Records without a time
+    of arrival belong to no window.
     """
     t = parse_time_flexible("acci_time")
     late = micros_between(t, F.col("received_at")) > F.lit(86400 * 1_000_000)
+    hour = F.to_date("received_at").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("received_at"))
 
-    def append_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy((F.to_date("received_at").cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour("received_at"))).alias("window_start")).agg(
+    def count_batch(batch: DataFrame, batch_id: int) -> None:
+        spark, before = batch.sparkSession, latest_commit(batch.sparkSession, f"{out_root}/running")
+        if before and before.note == str(batch_id):
+            return  # counted before a stop
+        counts = batch.groupBy(hour.alias("window_start")).agg(
             F.count("*").alias("records"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_records"),
-            F.count_if(t.isNull()).alias("unparsed_records"), F.lit(batch_id).cast("long").alias("batch_id"),
-            F.max("received_at").alias("seen_until"),
-        )
-        append(counts, f"{out_root}/windows", note=str(batch_id))
-
-    writer = reports.writeStream.foreachBatch(append_batch)
+            F.count_if(t.isNull()).alias("unparsed_records"), F.max("received_at").alias("seen_until"))
+        touched = stored(counts, "arrivals").withColumn("grown", F.lit(True))
+        end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+        parts, news = touched, F.lit(True)
+        if before:
+            running = spark.read.parquet(before.folder)
+            parts = touched.unionByName(running.withColumn("grown", F.lit(False)))
+            news = F.col("grown") | (end > running.agg(F.max("seen_until")).scalar())
+        totals = parts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in COUNTS), F.max("seen_until").alias("seen_until"), F.max("grown").alias("grown"))
+        closed = totals.where((end <= parts.agg(F.max("seen_until")).scalar()) & news)
+        append(closed.select("window_start", *COUNTS), f"{out_root}/windows", note=str(batch_id))
+        publish(totals.drop("grown"), f"{out_root}/running", note=str(batch_id))
+
+    writer = reports.writeStream.foreachBatch(count_batch)
     return _run(writer, f"{out_root}/_checkpoint", available_now)
 
 
-def arrival_lateness_result(spark: SparkSession, out_root: str, complete_only: bool = False) -> DataFrame:
-    """Counts per window; with ``complete_only`` only windows whose end has been passed.
+def close_arrival_windows(spark: SparkSession, out_root: str) -> None:
+    """Emit the windows that are still open, for a stream that has ended."""
+    last = latest_commit(spark, f"{out_root}/running")
+    if last:
+        running = spark.read.parquet(last.folder)
+        seen = running.agg(F.max("seen_until")).scalar()
+        still_open = running.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") > seen)
+        append(still_open.select("window_start", *COUNTS), f"{out_root}/windows", note=f"end after {last.note}")
 
-    A batch that ran again after a stop has appended equal rows, which count once.
-    """
-    parts = read_all(spark, f"{out_root}/windows", LATENESS_SCHEMA).distinct()
-    out = parts.groupBy("window_start").agg(*(F.sum(c).alias(c) for c in ("records", "late_records", "unparsed_records")))
-    if complete_only:
-        seen = parts.agg(F.max("seen_until")).scalar()
-        out = out.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= seen)
-    return out
+
+def arrival_lateness_result(spark: SparkSession, out_root: str) -> DataFrame:
+    """The windows emitted so far; of a window emitted several times the last, which has the most records."""
+    emitted = read_all(spark, f"{out_root}/windows", WINDOW_COUNTS)
+    return emitted.groupBy("window_start").agg(F.max(F.struct(*COUNTS)).alias("last")).select("window_start", "last.*")
