@@ -46,3 +46,10 @@ def test_archives_of_others(spark, scratch):
     rows = {r.capture_id: r for r in read_captures(spark, scratch).collect()}
     assert rows["<a>"].response.payload == b"hello" and rows["<a>"].request.record_id == "<b>"
     assert rows["<c>"].response is None and rows["<c>"].request.record_id == "<c>"
+
+
+def test_large_payloads_are_passed_on_in_parts(spark, monkeypatch):
+    pages = spark.createDataFrame([(i, "u", f"{i}" * 400) for i in range(10, 20)], "page_id long, url string, html string")
+    monkeypatch.setattr("zonelens.llm.web_archives.BATCH_BYTES", 1000)
+    captures = read_captures(spark, write_archives(pages)).collect()
+    assert sorted(bytes(r.response.payload).decode() for r in captures) == [f"{i}" * 400 for i in range(10, 20)]

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import io
 import uuid
+from collections.abc import Iterator
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +21,8 @@ from zonelens.session import shared_folder
 
 LEAST_REVISIT = 100  # bytes from which an equal payload is stored once
 RECORDS_PER_FILE = 6000
+BATCH_BYTES = 16 << 20  # payload that readers pass on together
+PAYLOAD = 7  # its place in RECORD
 NO_DATE = "1970-01-01T00:00:00Z"  # pages carry no time of capture
 RECORD = ("record_id string, record_type string, concurrent_to string, refers_to string, target_uri string, payload_digest string, "
           "payload_bytes long, payload binary, fields map<string,string>")
@@ -74,26 +79,28 @@ def write_archives(pages: DataFrame) -> str:
     return path
 
 
-def parsed_records(data: bytes, payloads: bool = True):
-    """The records of an archive, plain or compressed, as tuples in the order of RECORD."""
-    if data[:2] == b"\x1f\x8b":
-        data = gzip.decompress(data)
-    at = 0
-    while (at := data.find(b"WARC/", at)) >= 0:
-        body = data.index(b"\r\n\r\n", at) + 4
-        lines = data[at:body].decode("utf-8", "replace").split("\r\n")[1:]
-        headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines if line)}
-        at = body + int(headers["content-length"])
-        kind, start, fields, payload = headers["warc-type"], body, None, None
-        if headers.get("content-type", "").startswith("application/http"):
-            start = data.find(b"\r\n\r\n", body, at) + 4
-            start = start if start > 3 else at
+def parsed_records(file: BinaryIO, payloads: bool = True) -> Iterator[tuple]:
+    """The records of an archive, plain or compressed, as tuples in the order of RECORD; one record is in memory at a time."""
+    if file.read(2) == b"\x1f\x8b":
+        file.seek(0)
+        file = gzip.GzipFile(fileobj=file)
+    else:
+        file.seek(0)
+    while line := file.readline():
+        if not line.startswith(b"WARC/"):
+            continue  # line breaks between records
+        headers = {}
+        while line := file.readline().rstrip(b"\r\n"):
+            name, _, value = line.decode("utf-8", "replace").partition(":")
+            headers[name.strip().lower()] = value.strip()
+        block = file.read(int(headers["content-length"]))
+        kind, digest, fields, payload = headers["warc-type"], headers.get("warc-payload-digest"), None, None
         if kind == "metadata":
-            pairs = (line.partition(":") for line in data[body:at].decode("utf-8", "replace").splitlines() if line)
+            pairs = (line.partition(":") for line in block.decode("utf-8", "replace").splitlines() if line)
             fields = [(k.strip(), v.strip()) for k, _, v in pairs]
-        digest = headers.get("warc-payload-digest")
         if kind == "response":
-            payload = data[start:at]
+            http = headers.get("content-type", "").startswith("application/http")
+            payload = block.partition(b"\r\n\r\n")[2] if http else block
             digest = "sha256:" + hashlib.sha256(payload).hexdigest()
         yield (headers["warc-record-id"], kind, headers.get("warc-concurrent-to"), headers.get("warc-refers-to"), headers.get("warc-target-uri"), digest,
                None if payload is None else len(payload), payload if payloads else None, fields)
@@ -104,19 +111,27 @@ def read_captures(spark: SparkSession, path: str, payloads: bool = True) -> Data
 
     ``request`` and ``response`` are nested records and ``metadata`` is a list of them.  A capture consists of a record
     and all that name it as concurrent; a request without a response gives a row too.  A response's digest is
-    computed from its payload, which ``payloads=False`` leaves out.  Archives are read whole, so
-    they should be of a size that fits a task.
+    computed from its payload, which ``payloads=False`` leaves out.  A task holds one archive at a time as it is
+    stored, and unpacks it record by record.
     """
     types = pa.schema([("record_id", pa.string()), ("record_type", pa.string()), ("concurrent_to", pa.string()), ("refers_to", pa.string()),
                        ("target_uri", pa.string()), ("payload_digest", pa.string()), ("payload_bytes", pa.int64()), ("payload", pa.binary()),
                        ("fields", pa.map_(pa.string(), pa.string()))])
 
+    def batch_of(rows):
+        return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), types)], schema=types)
+
     def parse(batches):
-        for data in (x.as_py() for batch in batches for x in batch.column(0)):
-            rows = list(parsed_records(data, payloads))
-            for k in range(0, len(rows), 1000):
-                columns = zip(*rows[k : k + 1000])
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, types)], schema=types)
+        for archive in (x for batch in batches for x in batch.column(0)):
+            rows, size = [], 0
+            for record in parsed_records(io.BytesIO(archive.as_py()), payloads):
+                rows.append(record)
+                size += len(record[PAYLOAD] or b"")
+                if len(rows) == 1000 or size > BATCH_BYTES:
+                    yield batch_of(rows)
+                    rows, size = [], 0
+            if rows:
+                yield batch_of(rows)
 
     records = spark.read.format("binaryFile").load(path).select("content").mapInArrow(parse, RECORD)
     if not payloads:
