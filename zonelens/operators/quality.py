@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.text import name_key, strip_space
 from zonelens.functions.timeparts import micros_between, month_of, parse_time_flexible, parse_time_strict
+from zonelens.session import dealt
 
 REPORT_COLUMNS = ["acci_id", "acci_time", "acci_name", "acci_x", "acci_y", "category", "received_at", "source_file"]
 CONTENT_COLUMNS = ["acci_time", "acci_name", "acci_x", "acci_y", "category"]
@@ -80,9 +81,10 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     """One current row per report id: the greatest version, plus the number of versions.
 
     ``max`` over the version struct is associative and commutative, so merging
-    batches in any split or order gives the one-pass result.
+    batches in any split or order gives the one-pass result.  The rows of a large table are dealt out by id
+    before they are sorted, once, in parts whose size does not grow with the table.
     """
-    keyed = reports.where(F.col("acci_id").isNotNull()).select("acci_id", version_key().alias("_k"), F.lit(1).alias("_v"))
+    keyed = dealt(reports.where(F.col("acci_id").isNotNull()), "acci_id").select("acci_id", version_key().alias("_k"), F.lit(1).alias("_v"))
     return merge_versions(keyed)
 
 
