@@ -28,3 +28,13 @@ def test_current_reports_are_merged_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     merged = quality.latest_reports(rows)
     assert len(whole) == 900 and diff(rows_of(merged), whole) is None and largest_part(merged) < 40
+
+
+def test_secondary_incidents_make_no_pairs(spark, monkeypatch):
+    rows = reports(spark, 600).withColumn("acci_time", F.format_string("01/02/2024 10:%02d", F.second("received_at"))).withColumn("acci_x", F.col("acci_x") % 1 / 32).withColumn("acci_y", F.lit(0.0))
+    current = quality.latest_reports(rows)
+    whole = rows_of(nearby.secondary_incidents(current))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    found = nearby.secondary_incidents(current)
+    assert diff(rows_of(found), whole) is None and len(whole) > 100
+    assert "Join" not in found._jdf.queryExecution().toString()

@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonelens.functions.timeparts import ntz_micros, parse_time_flexible
-from zonelens.session import stored
+from zonelens.session import dealt, stored
 
 MINUTE = 60_000_000  # microseconds
+WEEK = 7 * 24 * 60 * MINUTE
 RADIUS = 1 / 128  # degrees
+BLOCK = 8  # radii along a block that is searched at once
+WIDER = 1.001  # cells are a little wider than the radius, so that rounding leaves nobody out
 
 
 def timed_points(reports: DataFrame) -> DataFrame:
@@ -43,23 +49,55 @@ def close_pairs(asked: DataFrame, given: DataFrame, radius: float, before: int,
     return pairs.withColumn("distance_deg", F.sqrt(dx * dx + dy * dy)).drop("_x", "_y", "_t")
 
 
+def _primaries(events: pa.Table, span: int, radius: float) -> pa.Table:
+    """For the ``own`` events of a block, the latest earlier event within ``span`` microseconds and ``radius`` degrees.
+
+    Events are listed by cell, each also in the eight cells around its own, in the order of time.  So an event steps
+    back through its cell's list until it meets one that is close enough, which takes few steps where incidents are dense.
+    """
+    events = events.filter(pc.and_(pc.is_finite(events["lon"]), pc.is_finite(events["lat"]))).sort_by([("at", "ascending"), ("acci_id", "ascending")])
+    lon, lat, at, own = (events[c].to_numpy() for c in ("lon", "lat", "at", "own"))
+    # incidents at one spot and minute: the smallest id stands for all of them as a primary
+    order = np.lexsort((lat, lon, at))
+    first = np.sort(order[np.append(True, np.any([x[order[1:]] != x[order[:-1]] for x in (at, lon, lat)], axis=0))[: len(at)]])
+    column, row = (np.mod(np.floor(x / (radius * WIDER)), 64).astype(np.int64) for x in (lon, lat))
+    size = max(1, len(at))
+    listed = np.sort(np.concatenate([((column[first] + x) % 64 * 64 + (row[first] + y) % 64) * size + first for x in (-1, 0, 1) for y in (-1, 0, 1)]))
+    begins = (column * 64 + row) * size
+    place = np.searchsorted(listed, begins + np.searchsorted(at, at)) - 1  # the last one in the cell's list that is earlier
+    asked = np.flatnonzero(own)
+    primary, distance = np.full(len(at), -1), np.full(len(at), np.inf)
+    while len(asked):
+        asked = asked[(place[asked] >= 0) & (listed[place[asked]] >= begins[asked])]
+        other = listed[place[asked]] - begins[asked]
+        latest = np.where(primary[asked] < 0, at[asked] - span, at[primary[asked]])  # once one is found, only others of its minute count
+        asked, other = asked[at[other] >= latest], other[at[other] >= latest]
+        dx, dy = lon[asked] - lon[other], lat[asked] - lat[other]
+        far = np.sqrt(dx * dx + dy * dy)
+        # events of one minute come by descending id, so the last of the equally close ones has the smallest
+        closer = (dx * dx + dy * dy <= radius * radius) & (far <= distance[asked])
+        primary[asked[closer]], distance[asked[closer]] = other[closer], far[closer]
+        place[asked] -= 1
+    found = np.flatnonzero(primary >= 0)
+    return pa.table({"acci_id": events["acci_id"].take(pa.array(found)), "incident_time": pa.array(at[found], pa.timestamp("us")),
+                     "primary_id": events["acci_id"].take(pa.array(primary[found])), "minutes_after": (at[found] - at[primary[found]]) / MINUTE,
+                     "distance_deg": distance[found]})
+
+
 def secondary_incidents(current: DataFrame, minutes: int = 120, radius: float = RADIUS) -> DataFrame:
     """Incidents that another one preceded by up to ``minutes`` within ``radius`` degrees, with the latest such one.
 
-    ``current`` has one row per acci_id.  Ties go to the smaller distance, then to the smallest id.  Incidents at one spot and
-    minute are searched once.  The search looks back in growing spans: where incidents are dense, nearly all find
-    their primary in the first one, and only the rest look further back, so a busy cell never pairs two hours of incidents.
+    ``current`` has one row per acci_id.  Ties go to the smaller distance, then to the smallest id.  Incidents are dealt out
+    once, to blocks of place and week; those near a block's edge go to its neighbours too.  Each block is
+    searched alone, so no pairs are made or sent.
     """
-    events = stored(timed_points(current).select("acci_id", "incident_time", F.col("acci_y").alias("lon"), F.col("acci_x").alias("lat"), "at"), "timed-points")
-    spot = ["lon", "lat", "at"]
-    spots = stored(events.groupBy(*spot).agg(F.min("acci_id").alias("acci_id")), "spots")
-    left, found = spots.select(*spot), []
-    spans = [max(1, minutes * MINUTE // part) for part in (24, 5, 1)]
-    for span in spans:
-        pairs = close_pairs(left, spots, radius, span, -1)
-        latest = F.min(F.struct((F.col("at") - F.col("other_at")).alias("gap"), "distance_deg", F.col("other_acci_id").alias("primary_id")))
-        found.append(stored(pairs.groupBy(*spot).agg(latest.alias("primary")), "primaries"))
-        if span != spans[-1]:
-            left = stored(left.join(found[-1], spot, "left_anti"), "unpaired")
-    return events.join(reduce(DataFrame.union, found), spot).select(
-        "acci_id", "incident_time", "primary.primary_id", (F.col("primary.gap") / MINUTE).alias("minutes_after"), "primary.distance_deg")
+    span, block, reach = minutes * MINUTE, BLOCK * radius, WIDER * radius
+    events = stored(timed_points(current).select("acci_id", F.col("acci_y").alias("lon"), F.col("acci_x").alias("lat"), "at"), "timed-points")
+    home = {"_x": F.floor(F.col("lon") / block), "_y": F.floor(F.col("lat") / block), "_t": F.floor(F.col("at") / WEEK)}
+    spread = events.withColumn("_x", _across(F.col("lon") - reach, F.col("lon") + reach, block))
+    spread = spread.withColumn("_y", _across(F.col("lat") - reach, F.col("lat") + reach, block))
+    spread = spread.withColumn("_t", _across(F.col("at"), F.col("at") + span, WEEK))
+    own = reduce(lambda a, b: a & b, (F.col(c) == place for c, place in home.items()))
+    blocks = dealt(spread.withColumn("own", own), *home).groupBy(*home)
+    return blocks.applyInArrow(lambda found: _primaries(found, span, radius),
+                               "acci_id string, incident_time timestamp_ntz, primary_id string, minutes_after double, distance_deg double")
