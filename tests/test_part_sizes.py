@@ -30,6 +30,12 @@ def test_current_reports_are_merged_in_small_parts(spark, monkeypatch):
     assert len(whole) == 900 and diff(rows_of(merged), whole) is None and largest_part(merged) < 40
 
 
+def test_points_are_clustered_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    assert largest_part(learn.dealt(reports(spark, 1200))) < 20
+    assert sum(r.incidents for r in learn.kmeans_locations(reports(spark, 400), k=2).collect()) == 400
+
+
 def test_secondary_incidents_make_no_pairs(spark, monkeypatch):
     rows = reports(spark, 600).withColumn("acci_time", F.format_string("01/02/2024 10:%02d", F.second("received_at"))).withColumn("acci_x", F.col("acci_x") % 1 / 32).withColumn("acci_y", F.lit(0.0))
     current = quality.latest_reports(rows)

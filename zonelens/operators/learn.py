@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from zonelens.functions.text import tokens
 from zonelens.functions.timeparts import week_start
+from zonelens.session import dealt
 
 
 def naive_bayes_train(rows: DataFrame, text_col: str = "acci_name", label_col: str = "category") -> dict:
@@ -63,13 +64,14 @@ def kmeans_locations(rows: DataFrame, k: int = 8, seed: int = 7, lon: str = "acc
                      max_iter: int = 30) -> DataFrame:
     """Cluster incident locations with k-means (k-means|| start); one row per cluster.
 
-    Columns: cluster_id, center_lon, center_lat, incidents, mean_distance_deg.
+    Columns: cluster_id, center_lon, center_lat, incidents, mean_distance_deg.  The points are kept in memory
+    between the steps, in parts whose size does not grow with their number.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    pts = rows.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
+    pts = dealt(rows.where(F.col(lon).isNotNull() & F.col(lat).isNotNull()).select(
         F.col(lon).alias("lon"), F.col(lat).alias("lat")
-    )
+    ))
     vec = VectorAssembler(inputCols=["lon", "lat"], outputCol="features").transform(pts)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster_id").fit(vec)
     centers = model.clusterCenters()
