@@ -36,6 +36,14 @@ def test_points_are_clustered_in_small_parts(spark, monkeypatch):
     assert sum(r.incidents for r in learn.kmeans_locations(reports(spark, 400), k=2).collect()) == 400
 
 
+def test_csv_files_stay_small(spark, scratch, monkeypatch):
+    monkeypatch.setattr(committed, "CSV_ROWS", 10)
+    rows = reports(spark, 95)
+    path = committed.publish(rows, scratch, fmt="csv")
+    assert sum(name.endswith(".csv") for name in os.listdir(path)) == 10
+    assert diff(rows_of(read_csv(spark, path, INCIDENT_REPORTS, multi_line=True)), rows_of(rows)) is None
+
+
 def test_secondary_incidents_make_no_pairs(spark, monkeypatch):
     rows = reports(spark, 600).withColumn("acci_time", F.format_string("01/02/2024 10:%02d", F.second("received_at"))).withColumn("acci_x", F.col("acci_x") % 1 / 32).withColumn("acci_y", F.lit(0.0))
     current = quality.latest_reports(rows)
