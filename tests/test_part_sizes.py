@@ -30,6 +30,20 @@ def test_current_reports_are_merged_in_small_parts(spark, monkeypatch):
     assert len(whole) == 900 and diff(rows_of(merged), whole) is None and largest_part(merged) < 40
 
 
+def test_a_merged_part_may_hold_an_id_twice(spark, scratch):
+    rows = reports(spark, 40)
+    for k in range(2):
+        quality.upsert_current_reports(rows.where(F.second("received_at") % 2 == k), scratch, str(k))
+    assert committed.compact(spark, scratch, spark.read.parquet(*committed.committed_paths(spark, scratch)).schema) == 1
+    assert diff(rows_of(quality.current_reports(spark, scratch)), rows_of(quality.latest_reports(rows))) is None
+
+
+def test_a_delivery_alone_is_not_merged_again(spark, scratch, monkeypatch):
+    quality.upsert_current_reports(reports(spark, 40), scratch, "all")
+    monkeypatch.setattr(quality, "merge_versions", None)
+    assert quality.current_reports(spark, scratch).count() == 30
+
+
 def test_points_are_clustered_in_small_parts(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
     assert largest_part(learn.dealt(reports(spark, 1200))) < 20

@@ -61,10 +61,12 @@ def refresh_panel(spark: SparkSession, root: str, zones, start=STUDY_START, end=
     parts, covered = committed_paths(spark, f"{root}/reports"), json.loads(last.note) if last else []
     new = [p for p in parts if p not in covered]
     if new:
-        arrived = stored(merged_parts(spark, new), "arrived")
+        arrived = merged_parts(spark, f"{root}/reports", new)
+        if len(new) > 1:
+            arrived = stored(arrived, "arrived")
         now, left = arrived, None
         if covered:
-            before = stored(merged_parts(spark, covered).join(arrived.select("acci_id"), "acci_id", "left_semi"), "before")
+            before = stored(merged_parts(spark, f"{root}/reports", covered, arrived.select("acci_id")), "before")
             both = before.union(arrived.select(before.columns))
             now, left = latest_reports(both), before
         changed = weekly_counts(assign_zones(now, zones), start=start, end=end)

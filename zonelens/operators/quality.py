@@ -113,13 +113,22 @@ def upsert_current_reports(batch: DataFrame, table_root: str, batch_id: str) ->
 def current_reports(spark, table_root: str) -> DataFrame:
     """The current-reports table as last committed; merges the parts that batches have appended."""
     from zonelens.sources.committed import committed_paths
-    return merged_parts(spark, committed_paths(spark, table_root))
+    return merged_parts(spark, table_root, committed_paths(spark, table_root))
 
 
-def merged_parts(spark, paths: list[str]) -> DataFrame:
-    """One current row per report id from stored parts that each have one."""
+def merged_parts(spark, table_root: str, paths: list[str], only: DataFrame | None = None) -> DataFrame:
+    """One current row per report id from some parts of a table to which current reports were appended.
+
+    Each delivery has one row per id, so one part alone is read as it is unless it was merged from several.  With ``only``, a frame
+    of ids, the others are left out before anything is merged.
+    """
+    from zonelens.sources.committed import compacted_paths
     parts = spark.read.parquet(*paths)
-    return merge_versions(parts.select("acci_id", version_key().alias("_k"), F.col("versions").alias("_v")))
+    if only is not None:
+        parts = parts.join(only, "acci_id", "left_semi")
+    if len(paths) == 1 and paths[0] not in compacted_paths(spark, table_root):
+        return parts
+    return merge_versions(dealt(parts, "acci_id").select("acci_id", version_key().alias("_k"), F.col("versions").alias("_v")))
 
 
 def normalized_names(reports: DataFrame, name_col: str = "acci_name") -> DataFrame:

@@ -208,6 +208,12 @@ def committed_paths(spark: SparkSession, root: str) -> list[str]:
     return [f"{root.rstrip('/')}/{folder}" for folder in _Hadoop(spark, root).parts()[0]]
 
 
+def compacted_paths(spark: SparkSession, root: str) -> set[str]:
+    """The parts that were merged from others, so their rows come from several writes."""
+    table = _Hadoop(spark, root)
+    return {f"{table.root}/{commit.folder}" for commit in filter(None, map(table.read, table.markers())) if commit.replaces}
+
+
 def commit_notes(spark: SparkSession, root: str) -> set[str]:
     """Notes of all commits, such as the batches merged so far."""
     return _Hadoop(spark, root).parts()[1]
