@@ -30,6 +30,15 @@ def test_current_reports_are_merged_in_small_parts(spark, monkeypatch):
     assert len(whole) == 900 and diff(rows_of(merged), whole) is None and largest_part(merged) < 40
 
 
+def test_completeness_sorts_each_report_once(spark, monkeypatch):
+    rows = reports(spark, 400)
+    whole = rows_of(history.reporting_completeness(rows, "2024-01-25", "2024-02-20", 2))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    computed = []
+    monkeypatch.setattr(history, "stored", lambda df, name: computed.append(name) or session.stored(df, name))
+    assert diff(rows_of(history.reporting_completeness(rows, "2024-01-25", "2024-02-20", 2)), whole) is None and computed == ["held-spans"]
+
+
 def test_a_merged_part_may_hold_an_id_twice(spark, scratch):
     rows = reports(spark, 40)
     for k in range(2):

@@ -12,7 +12,7 @@ from zonelens.functions.timeparts import as_date, parse_time_flexible, week_inde
 from zonelens.operators.panel import STUDY_END, STUDY_START, in_study, week_calendar, weekly_counts
 from zonelens.operators.quality import latest_reports, merged_parts, version_key
 from zonelens.operators.spatial import assign_zones
-from zonelens.session import stored
+from zonelens.session import dealt, stored
 from zonelens.sources.committed import append, commit_notes, committed_paths, latest_commit, publish
 
 
@@ -24,7 +24,7 @@ def reporting_completeness(reports: DataFrame, start=STUDY_START, end=STUDY_END,
     of these rows holds from its arrival to the next one's, and one pass over them gives every moment.
     """
     arrived = week_index("received_at", start)  # the first moment after the arrival is as many weeks from the start
-    versions = reports.where("acci_id is not null").select("acci_id", F.coalesce(F.greatest(arrived, F.lit(1)), F.lit(2**30)).alias("since"), version_key().alias("version"))
+    versions = dealt(reports.where("acci_id is not null"), "acci_id").select("acci_id", F.coalesce(F.greatest(arrived, F.lit(1)), F.lit(2**30)).alias("since"), version_key().alias("version"))
     versions = versions.groupBy("acci_id", "since").agg(F.max("version").alias("version"))
     order = Window.partitionBy("acci_id").orderBy("since")
     held = versions.select("since", F.lead("since").over(order).alias("until"), F.max("version").over(order).alias("version"))
@@ -33,8 +33,8 @@ def reporting_completeness(reports: DataFrame, start=STUDY_START, end=STUDY_END,
     def later(moment: str):
         return F.least(F.greatest(F.col(moment) - F.col("week_index") + 1, F.lit(1)), F.lit(weeks_later + 1))
 
-    spans = held.groupBy("week_index", later("since").alias("first"), F.when(F.col("until").isNull(), F.lit(weeks_later + 1)).otherwise(later("until")).alias("end"),
-                         F.col("until").isNull().alias("final")).agg(F.count("*").alias("n"))
+    spans = stored(held.groupBy("week_index", later("since").alias("first"), F.when(F.col("until").isNull(), F.lit(weeks_later + 1)).otherwise(later("until")).alias("end"),
+                         F.col("until").isNull().alias("final")).agg(F.count("*").alias("n")), "held-spans")
     final = spans.where("final").groupBy("week_index").agg(F.sum("n").alias("final_count"))
     known = spans.where("first < end").withColumn("weeks_later", F.explode(F.expr("sequence(first, end - 1)"))).groupBy(
         "week_index", "weeks_later").agg(F.sum("n").alias("known_count"))
