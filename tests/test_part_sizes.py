@@ -67,6 +67,14 @@ def test_csv_files_stay_small(spark, scratch, monkeypatch):
     assert diff(rows_of(read_csv(spark, path, INCIDENT_REPORTS, multi_line=True)), rows_of(rows)) is None
 
 
+def test_weekly_totals_are_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda n: seen.add(1) or n, "long").asNondeterministic()
+    totals = spark.createDataFrame([(w, dt.date(2024, 1, 1) + dt.timedelta(7 * w), n) for w, n in enumerate([9, 0, 0, 2, 10], 1)], "week_index int, week_start date, accident_count long").coalesce(1)
+    gaps = {tuple(r)[:4] for r in insights.coverage_gaps(totals.withColumn("accident_count", count("accident_count"))).collect()}
+    assert gaps == {("empty_run", 2, 3, 2), ("drop", 4, 4, 1)} and seen.value == 5
+
+
 def test_secondary_incidents_make_no_pairs(spark, monkeypatch):
     rows = reports(spark, 600).withColumn("acci_time", F.format_string("01/02/2024 10:%02d", F.second("received_at"))).withColumn("acci_x", F.col("acci_x") % 1 / 32).withColumn("acci_y", F.lit(0.0))
     current = quality.latest_reports(rows)
