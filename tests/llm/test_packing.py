@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from zonelens.llm import packing
 from zonelens.llm.packing import WordIds, pack_documents, plan_sequences
 
 
@@ -29,6 +30,20 @@ def test_ids_equal_those_of_whole_texts(vocabulary):
         assert np.frombuffer(words.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_words_that_occur_again_are_not_forgotten(vocabulary, monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 3)
+    with open(vocabulary, encoding="utf-8") as file:
+        content = file.read()
+    words, learned = packing.word_ids(content), []
+    assert words is packing.word_ids(content)
+    monkeypatch.setattr(words, "_learn", lambda new, learn=words._learn: learned.extend(new) or learn(new))
+    whole = Tokenizer.from_file(vocabulary)
+    for n in range(20):
+        text = f"lasting number{n} thing{n}."
+        assert np.frombuffer(words.of(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert learned.count(b"lasting") == 1
+
+
 def check_packing(rows, capacity):
     sequences = {}
     for r in rows:

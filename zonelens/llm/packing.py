@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,9 +24,9 @@ from zonelens.llm.token_counts import byte_letters
 from zonelens.llm.words import slices
 from zonelens.session import stored
 
-SIGNS = re.compile(rb"(?<=[a-z0-9])([!-/:-@\[-`{-~]+)(?=\s|\Z)")  # signs that end a word are split from it by the vocabulary too
+SIGNS = re.compile(rb"[!-/:-@\[-`{-~](?<=[a-z0-9].)[!-/:-@\[-`{-~]*(?=\s|\Z)")  # signs that end a word are split from it by the vocabulary too
 LATIN = "\u024f"
-KNOWN_WORDS = 500_000  # words whose ids a task remembers; it starts afresh beyond that
+KNOWN_WORDS = 400_000  # new words after which a process forgets those that it has not met since as many before
 LONG_WORD = 64  # bytes; longer words are not remembered
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -34,44 +35,61 @@ PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 class WordIds:
     """Token ids of whole texts as little-endian 32-bit numbers, from a lower-case vocabulary that never joins across white space.
 
-    Each different word is tokenized once.  ASCII letters are lowered before the words are told apart, unless the text
-    holds the beginning of a special token, where case counts.
+    Each different word is tokenized once, as long as it keeps occurring.  ASCII letters are lowered before the words are told
+    apart, unless the text holds the beginning of a special token, where case counts.
     """
 
     def __init__(self, vocabulary: str):
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         self.letters = dict(enumerate(byte_letters()))
 
     def _learn(self, words: list[bytes]) -> None:
-        simple, other, ids = [], [], []
+        simple, other, ids, tokenize = [], [], [], self.tokenizer.model.tokenize
         for word in words:
-            text = word.decode()
             # lower-case Latin letters stay one piece, whose bytes the model knows by their letters
-            if text.isalpha() and max(text) <= LATIN and text.islower():
+            if word.isalpha() and word.islower():
                 simple.append(word)
-                ids.append([token.id for token in self.tokenizer.model.tokenize(word.decode("latin-1").translate(self.letters))])
+                ids.append([token.id for token in tokenize(word.decode())])
+            elif (text := word.decode()).isalpha() and max(text) <= LATIN and text.islower():
+                simple.append(word)
+                ids.append([token.id for token in tokenize(word.decode("latin-1").translate(self.letters))])
             else:
-                other.append(word)
-        ids += [e.ids for e in self.tokenizer.encode_batch_fast([w.decode() for w in other], add_special_tokens=False)]
+                other.append(text)
+        ids += [e.ids for e in self.tokenizer.encode_batch_fast(other, add_special_tokens=False)]
         flat, at = np.fromiter(chain.from_iterable(ids), "<u4").tobytes(), 0
-        for word, each in zip(simple + other, ids):
-            self.known[word] = flat[at : at + 4 * len(each)]
-            at += 4 * len(each)
-
-    def of(self, text: str) -> bytes:
-        data = text.encode()
-        words = data.split() if b"<|" in data else SIGNS.sub(rb" \1", data.lower()).split()
+        for word, each in zip(chain(simple, map(str.encode, other)), ids):
+            end = at + 4 * len(each)
+            self.known[word] = flat[at:end]
+            at = end
+
+    def of_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of every text; what is new in any of them is learned together."""
+        split = []
+        for data in map(str.encode, texts):
+            split.append(data.split() if b"<|" in data else SIGNS.sub(rb" \g<0>", data.lower()).split())
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        if new := [w for w in set(words) if w not in self.known]:
-            self._learn(new)
-        ids = b"".join(map(self.known.__getitem__, words))
+            self.known, self.earlier = {}, self.known
+        new = set().union(*split).difference(self.known)
+        met = new.intersection(self.earlier)
+        self.known.update(zip(met, map(self.earlier.__getitem__, met)))
+        self._learn(list(new - met))
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
             if len(word) > LONG_WORD:
                 del self.known[word]
         return ids
 
+    def of(self, text: str) -> bytes:
+        return self.of_all([text])[0]
+
+
+@lru_cache(maxsize=1)
+def word_ids(vocabulary: str) -> WordIds:
+    """The words that this process knows already; the tasks that it runs one after another share them."""
+    return WordIds(vocabulary)
+
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end: int) -> DataFrame:
     """Every document's ids with ``end`` after them, cut into pieces of ``capacity`` ids; the last may be shorter."""
@@ -80,11 +98,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int, end: int) -> D
     last, width = np.array([end], "<u4").tobytes(), 4 * capacity
 
     def cut(batches):
-        words = WordIds(content)
+        words = word_ids(content)
         for batch in (part for whole in batches for part in slices(whole)):
             rows = []
-            for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = words.of(text or "") + last
+            for doc_id, ids in zip(batch.column(0).to_pylist(), words.of_all(batch.column(1).fill_null("").to_pylist())):
+                ids += last
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
