@@ -3,9 +3,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from zonelens.llm.ngram_scores import score_documents
+from zonelens.llm.ngram_scores import packed, score_documents, unpacked
 
 
 def tokens(text):
@@ -51,3 +52,9 @@ def test_weights_are_learned_on_few_documents(documents):
 
 def test_empty_table(documents):
     assert score_documents(documents([]), F.lit(False)).count() == 0
+
+
+def test_packed_counts_are_small():
+    counts = np.random.default_rng(1).geometric(0.6, 50_000)
+    assert np.array_equal(unpacked(packed(counts), np.int64), counts) and len(packed(counts)) < len(counts) / 2
+    assert len(unpacked(packed(counts[:0]), np.int64)) == 0

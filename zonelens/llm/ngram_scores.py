@@ -27,6 +27,18 @@ END = np.uint64(0x5851F42D4C957F2D)  # even codes are word pairs, odd codes word
 ODD = np.uint64(1)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """An array's length and its compressed bytes, where those of equal significance stand together."""
+    planes = values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    n, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = pa.decompress(data[8:], n * width, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, n).T).view(kind).ravel()
+
+
 class _Chunk:
     """Tokens of a group of documents and the distinct n-grams among them."""
 
@@ -70,30 +82,28 @@ def _questions(buckets: int):
         owner = (chunk.codes // width).astype(np.int64)
         found, first = np.unique(owner, return_index=True)
         cuts = list(zip(first, [*first[1:], len(owner)]))
-        # bytes of equal significance stand together, so the sorted hashes compress
-        planes = [chunk.codes[a:b].view(np.uint8).reshape(-1, 8).T.tobytes() for a, b in cuts]
-        return pa.table({"chunk": pa.array([key[0].as_py()] * len(cuts), pa.int64()), "bucket": found, "codes": pa.array(planes, pa.binary()),
-                         "counts": pa.array([counts[a:b].astype(np.int32).tobytes() for a, b in cuts], pa.binary())})
+        return pa.table({"chunk": pa.array([key[0].as_py()] * len(cuts), pa.int64()), "bucket": found, "codes": pa.array([packed(chunk.codes[a:b]) for a, b in cuts], pa.binary()),
+                         "counts": pa.array([packed(counts[a:b].astype(np.int32)) for a, b in cuts], pa.binary())})
 
     return ask
 
 
 def _answer(table):
-    blocks = [np.ascontiguousarray(np.frombuffer(x.as_py(), np.uint8).reshape(8, -1).T).view(np.uint64).ravel() for x in table["codes"]]
+    blocks = [unpacked(x.as_py(), np.uint64) for x in table["codes"]]
     codes, place = np.unique(np.concatenate(blocks), return_inverse=True)
-    counts = np.concatenate([np.frombuffer(x.as_py(), np.int32) for x in table["counts"]])
+    counts = np.concatenate([unpacked(x.as_py(), np.int32) for x in table["counts"]])
     totals = np.bincount(place, weights=counts, minlength=len(codes)).astype(np.int64)
     words = totals[(codes & ODD) == 1]
     ends = np.cumsum([len(b) for b in blocks])
     rest = [0] * (len(blocks) - 1)
     return pa.table({"chunk": table["chunk"], "bucket": table["bucket"],
-                     "totals": pa.array([totals[place[e - len(b) : e]].tobytes() for b, e in zip(blocks, ends)], pa.binary()),
+                     "totals": pa.array([packed(totals[place[e - len(b) : e]]) for b, e in zip(blocks, ends)], pa.binary()),
                      "tokens": pa.array([int(words.sum()), *rest], pa.int64()),
                      "kinds": pa.array([int((words > 0).sum()), *rest], pa.int64())})
 
 
 def _totals(answers: pa.Table) -> np.ndarray:
-    return np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in answers.sort_by("bucket")["totals"]])
+    return np.concatenate([unpacked(x.as_py(), np.int64) for x in answers.sort_by("bucket")["totals"]])
 
 
 def _frequency_class(count: np.ndarray) -> np.ndarray:
