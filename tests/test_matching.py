@@ -2,7 +2,8 @@ import datetime as dt
 import random
 
 from geo import features, square
-from zonelens.operators import matching
+from zonelens import session
+from zonelens.operators import matching, nearby
 from zonelens.sources.tables import INCIDENT_REPORTS
 
 
@@ -33,6 +34,23 @@ def test_one_to_one_follows_the_order(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_pairs_are_written_once_a_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(matching, "stored", lambda df, name: written.append(df.count()) or session.stored(df, name))
+    pairs = spark.createDataFrame([(1, "a", "x"), (2, "a", "y"), (3, "b", "y")], "d int, l string, r string")
+    assert sorted(r.d for r in matching.one_to_one(pairs, "l", "r", "d").collect()) == [1, 3]
+    assert written == [3, 1]  # the last pair is looked at again, after the second has gone
+
+
+def test_close_pairs_match_brute_force(spark):
+    rng = random.Random(9)
+    asked, given = ([(i, rng.randrange(-40, 40) / 64, rng.randrange(-40, 40) / 64, rng.randrange(-50, 50)) for i in range(n)] for n in (150, 400))
+    frames = [spark.createDataFrame(rows, "id int, lon double, lat double, at long") for rows in (asked, given)]
+    found = nearby.close_pairs(*frames, 1 / 8, 5, 12)
+    assert sorted((r.id, r.other_id) for r in found.collect()) == [
+        (i, j) for i, x, y, t in asked for j, u, v, w in given if (x - u) ** 2 + (y - v) ** 2 <= 1 / 64 and -5 <= w - t <= 12]
+
+
 def test_name_suggestions(spark):
     zones = features(spark, [(n, None, "Polygon", [square(0, 0, 1, 1)]) for n in ("DUNE ONE", "Dune Two", " palm ", "PALMS", "HARBOUR", "", None)])
     names = spark.createDataFrame([("DUNE OEN",), ("dune tw",), ("Palm",), ("PALME",), ("PALMX",), ("FAR AWAY",), (None,), ("palme",)], "name string")

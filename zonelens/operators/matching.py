@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from zonelens.functions.text import name_key, normalize_key
@@ -17,18 +17,18 @@ def one_to_one(pairs: DataFrame, left: str, right: str, *order: str) -> DataFram
     """Take pairs in ``order`` (a total one), skipping those whose left or right side is taken already.
 
     A pair that comes first on both of its sides is taken whatever happens elsewhere, so all of these are taken at once, and
-    the pairs that they leave are looked at again.
+    the pairs that they leave are looked at again.  Each time the pairs are dealt out by one side, the other and the first again,
+    which tells both the pairs to take and those to leave out.
     """
-    rest, taken = stored(pairs, "pairs"), []
+    by_left, by_right, place = Window.partitionBy(left), Window.partitionBy(right), F.struct(*order)
+    rest, taken = pairs, []
     while not taken or not rest.isEmpty():
-        first = [rest.groupBy(side).agg(F.min(F.struct(*order)).alias("_first")) for side in (left, right)]
-        best = rest
-        for side, least in zip((left, right), first):
-            best = best.join(least, side).where(F.struct(*order) == F.col("_first")).drop("_first")
-        taken.append(stored(best.select(*pairs.columns), "taken"))
-        for side in (left, right):
-            rest = rest.join(taken[-1].select(side), side, "left_anti")
-        rest = stored(rest.select(*pairs.columns), "pairs")
+        seen = rest.repartition(right).withColumn("_best", place == F.min(place).over(by_right))
+        seen = seen.repartition(left).withColumn("_best", F.col("_best") & (place == F.min(place).over(by_left)))
+        seen = seen.withColumn("_gone", F.max("_best").over(by_left)).repartition(right)
+        seen = stored(seen.withColumn("_gone", F.col("_gone") | F.max("_best").over(by_right)), "pairs")
+        taken.append(seen.where("_best").select(*pairs.columns))
+        rest = seen.where("not _gone").select(*pairs.columns)
     return reduce(DataFrame.union, taken)
 
 
@@ -129,6 +129,7 @@ def linked_reports(reports: DataFrame, others: DataFrame) -> DataFrame:
     weights = learned_weights(patterns, np.array([r.n for r in seen], float), chance)
     table = pairs.sparkSession.createDataFrame(
         [(*map(int, p), float(w)) for p, w in zip(patterns, weights)], ", ".join(f"{f} int" for f in fields) + ", match_probability double")
-    likely = pairs.join(table, fields).where("match_probability >= 0.5").withColumn("_doubt", 1 - F.col("match_probability"))
+    likely = pairs.join(F.broadcast(table), fields).where("match_probability >= 0.5").select(
+        "acci_id", "other_id", "distance_deg", "match_probability", (1 - F.col("match_probability")).alias("_doubt"))
     links = one_to_one(likely, "acci_id", "other_id", "_doubt", "distance_deg", "acci_id", "other_id")
     return links.select("acci_id", "other_id", "match_probability")

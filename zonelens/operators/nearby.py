@@ -36,16 +36,17 @@ def close_pairs(asked: DataFrame, given: DataFrame, radius: float, before: int,
     """Pairs of rows within ``radius`` degrees, ``given`` from ``before`` microseconds earlier to ``after`` later.
 
     Both sides have lon, lat and at; the columns of ``given`` come with the prefix ``other_``.  Cells and time steps are
-    twice as wide as the search reaches, so each asked row looks into at most eight of them.
+    twice as wide as the area and time searched, so each asked row looks into three or four of them on average and eight at
+    most.  The given rows are sent without their cell, which follows from their place and time.
     """
-    cell, step = 2 * radius, max(1, 2 * (before + after))
+    cell, step = 4 * radius, max(1, 2 * (before + after))
     looking = asked.withColumn("_x", _across(F.col("lon") - radius, F.col("lon") + radius, cell))
     looking = looking.withColumn("_y", _across(F.col("lat") - radius, F.col("lat") + radius, cell))
     looking = looking.withColumn("_t", _across(F.col("at") - before, F.col("at") + after, step))
-    held = given.select(*(F.col(c).alias(f"other_{c}") for c in given.columns), F.floor(F.col("lon") / cell).alias("_x"),
-                        F.floor(F.col("lat") / cell).alias("_y"), F.floor(F.col("at") / step).alias("_t"))
+    held = given.select(*(F.col(c).alias(f"other_{c}") for c in given.columns))
+    together = [F.col(k) == F.floor(F.col(c) / size) for k, c, size in (("_x", "other_lon", cell), ("_y", "other_lat", cell), ("_t", "other_at", step))]
     dx, dy, later = F.col("lon") - F.col("other_lon"), F.col("lat") - F.col("other_lat"), F.col("other_at") - F.col("at")
-    pairs = looking.join(held, ["_x", "_y", "_t"]).where(later.between(-before, after) & (dx * dx + dy * dy <= radius * radius))
+    pairs = looking.join(held, together).where(later.between(-before, after) & (dx * dx + dy * dy <= radius * radius))
     return pairs.withColumn("distance_deg", F.sqrt(dx * dx + dy * dy)).drop("_x", "_y", "_t")
 
 
